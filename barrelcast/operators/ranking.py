@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barrelcast.session import checkpoint_root
+
 
 def latest_n_per_key(df: DataFrame, key: str | list[str], order: list[Column], n: int, id_col: str) -> DataFrame:
     """The first ``n`` distinct rows (by ``id_col``) of each key in ``order``, with ``rank`` 1..n.
@@ -30,9 +32,15 @@ def global_rank(df: DataFrame, order: list[Column], num_partitions: int, rank_co
     has one row per partition, so broadcasting it is bounded by ``num_partitions``.
     The output keeps the sorted order partition by partition.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__pos", F.monotonically_increasing_id()
+    # Materialised once (a reliable checkpoint in the shared checkpoint folder), so the
+    # counts and the positions below see the same partitions: a range exchange that
+    # ran twice could sample different bounds.
+    tagged = (
+        sorted_df.withColumn("__pid", F.spark_partition_id())
+        .withColumn("__pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(

@@ -11,6 +11,11 @@ from barrelcast.functions import times as TM
 from barrelcast.operators.broker import TICK_TOPIC
 
 
+def exact_mean(col: str):
+    """Mean of a decimal column as double: the sum stays exact, one division at the end."""
+    return F.sum(col).cast("double") / F.count(col)
+
+
 def decoded_ticks(messages: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
     """One row per tick-topic message with its decoded fields (batch or stream)."""
     return messages.where(F.col("topic") == topic).select(
@@ -43,7 +48,7 @@ def _ohlc(ticks: DataFrame, bucket_col: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_ticks"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").cast("double").alias("avg_price"),
+        exact_mean("price").alias("avg_price"),
         F.min(F.struct("event_time", "price"))["price"].alias("open_price"),
         F.max(F.struct("event_time", "price"))["price"].alias("close_price"),
     )
@@ -159,7 +164,7 @@ def daily_price_in_local_currency(ticks: DataFrame, midrates: DataFrame, currenc
     the latest capture up to each tick day. The window is sized by days, not rows.
     """
     days = ticks.withColumn("day", F.to_date("event_time")).groupBy("day").agg(
-        F.avg("price").cast("double").alias("avg_price")
+        exact_mean("price").alias("avg_price")
     )
     rate_days = (
         midrates.where((F.trim(F.col("curr")) == currency) & F.col("midrate").isNotNull() & F.col("timestamp").isNotNull())
