@@ -16,7 +16,12 @@ from barrelcast.functions.text import html_escape
 from barrelcast.operators.ranking import latest_n_per_key
 
 HIGHER_BETTER = "Higher Better"
-NEWEST_FIRST = [F.col("timestamp").desc_nulls_last(), F.col("reading_id").desc()]
+
+
+def newest_first() -> list[Column]:
+    """Timestamp descending with nulls last, then reading_id descending: a total order."""
+    return [F.col("timestamp").desc_nulls_last(), F.col("reading_id").desc()]
+
 DAY_US = 86_400 * 1_000_000
 
 
@@ -24,7 +29,9 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["reading_id"])
 
 
-def is_complete(volume: Column = F.col("volume"), ts: Column = F.col("timestamp")) -> Column:
+def is_complete(volume: Column | None = None, ts: Column | None = None) -> Column:
+    volume = F.col("volume") if volume is None else volume
+    ts = F.col("timestamp") if ts is None else ts
     return ts.isNotNull() & volume.isNotNull() & ~F.isnan(volume)
 
 
@@ -72,7 +79,7 @@ def breach_history(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def latest_per_indicator(readings: DataFrame, n: int = 10) -> DataFrame:
-    top = latest_n_per_key(readings, "kri_id", NEWEST_FIRST, n, "reading_id")
+    top = latest_n_per_key(readings, "kri_id", newest_first(), n, "reading_id")
     return top.select("kri_id", F.col("rank").cast("int"), "reading_id", "timestamp", "volume", "city")
 
 
@@ -103,7 +110,7 @@ def recent_digests(readings: DataFrame, rules: DataFrame, n: int = 10) -> DataFr
     Readings are semi-joined to the rules first, so only ruled indicators are ranked.
     """
     ruled = readings.join(rules.select("kri_id"), "kri_id", "left_semi")
-    top = latest_n_per_key(ruled, "kri_id", NEWEST_FIRST, n, "reading_id")
+    top = latest_n_per_key(ruled, "kri_id", newest_first(), n, "reading_id")
     kept = top.where(is_complete() & F.col("city").isNotNull())
     grouped = kept.groupBy("kri_id").agg(
         F.min(F.struct("rank", "reading_id", "timestamp", "volume")).alias("latest"),

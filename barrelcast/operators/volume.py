@@ -73,7 +73,12 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-_SORT_ORDER = [F.col("volume").asc_nulls_first(), F.col("file_name").asc(), F.col("line_no").asc()]
+
+
+def _sort_order() -> list:
+    """Integer volume ascending (nulls first), then file and line: a total order."""
+    return [F.col("volume").asc_nulls_first(), F.col("file_name").asc(), F.col("line_no").asc()]
+
 _ROW_COLUMNS = ["file_name", "line_no", "timestamp", "volume", "province", "city"]
 
 
@@ -85,14 +90,14 @@ def _with_int_volume(rows: DataFrame) -> DataFrame:
 
 def volume_sorted(rows: DataFrame, num_partitions: int) -> DataFrame:
     """Every row in ascending integer volume (nulls first), then file and line, with its rank."""
-    ranked = global_rank(_with_int_volume(rows), _SORT_ORDER, num_partitions)
+    ranked = global_rank(_with_int_volume(rows), _sort_order(), num_partitions)
     return ranked.select("sort_rank", *_ROW_COLUMNS)
 
 
 def volume_preview(rows: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the sorted order: a top-k, not a full sort."""
-    top = _with_int_volume(rows).orderBy(*_SORT_ORDER).limit(n)
-    w = Window.orderBy(*_SORT_ORDER)
+    top = _with_int_volume(rows).orderBy(*_sort_order()).limit(n)
+    w = Window.orderBy(*_sort_order())
     return top.withColumn("sort_rank", F.row_number().over(w).cast("bigint")).select("sort_rank", *_ROW_COLUMNS)
 
 
