@@ -5,7 +5,7 @@ Decoding never raises: text that is not a JSON object yields null fields and a f
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.functions.text import strip_ws
@@ -54,6 +54,17 @@ def json_fields(json_text: Column, fields: list[str]) -> Column:
     return F.from_json(json_text, _schema(fields))
 
 
+def evaluate_once(df: DataFrame, keep: list[str], exprs: dict[str, Column]) -> DataFrame:
+    """Add ``exprs`` as columns computed once per row.
+
+    Catalyst would otherwise inline a struct-valued expression into every field and
+    filter that reads it (and split one JSON parse into one parse per field). A
+    one-element ``inline`` generator is a boundary it does not inline through.
+    """
+    packed = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def decode_tick(value: Column) -> Column:
     """Struct ``(encoding, ts_text, price_text, event_time, price, reason)`` of a tick message."""
     text = payload_text(value)
@@ -77,31 +88,29 @@ def decode_tick(value: Column) -> Column:
     )
 
 
-def decode_fx_quote(value: Column) -> Column:
-    """Struct of typed FX quote fields plus ``complete`` (currency, mid and time present)."""
-    text = payload_text(value)
-    obj, encoding = unwrap(text)
-    fields = json_fields(obj, FX_FIELDS)
+def typed_fx_fields(fields: Column) -> dict[str, Column]:
+    """Typed quote fields from the struct of field texts; ``complete`` needs currency, mid, time."""
     currency = strip_ws(fields[FX_CURRENCY])
-    units = strip_ws(fields[FX_UNITS]).try_cast("decimal(18,4)")
-    sell = strip_ws(fields[FX_SELL]).try_cast("double")
-    buy = strip_ws(fields[FX_BUY]).try_cast("double")
     mid = strip_ws(fields[FX_MID]).try_cast("double")
     observed_at = message_time(fields[FX_DATE])
-    complete = F.coalesce(
-        (F.length(currency) > 0) & mid.isNotNull() & observed_at.isNotNull(), F.lit(False)
-    )
-    return F.struct(
-        encoding.alias("encoding"),
-        currency.alias("currency"),
-        units.alias("units"),
-        sell.alias("sell"),
-        buy.alias("buy"),
-        mid.alias("mid"),
-        observed_at.alias("observed_at"),
-        complete.alias("complete"),
-        text.alias("raw_text"),
-    )
+    complete = F.coalesce((F.length(currency) > 0) & mid.isNotNull() & observed_at.isNotNull(), F.lit(False))
+    return {
+        "currency": currency,
+        "units": strip_ws(fields[FX_UNITS]).try_cast("decimal(18,4)"),
+        "sell": strip_ws(fields[FX_SELL]).try_cast("double"),
+        "buy": strip_ws(fields[FX_BUY]).try_cast("double"),
+        "mid": mid,
+        "observed_at": observed_at,
+        "complete": complete,
+    }
+
+
+def decode_fx_quote(value: Column) -> Column:
+    """Struct of typed FX quote fields plus ``complete``, as a single column expression."""
+    text = payload_text(value)
+    obj, encoding = unwrap(text)
+    typed = typed_fx_fields(json_fields(obj, FX_FIELDS))
+    return F.struct(encoding.alias("encoding"), *[c.alias(n) for n, c in typed.items()], text.alias("raw_text"))
 
 
 def encode_json(*cols: Column) -> Column:

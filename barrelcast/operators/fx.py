@@ -10,11 +10,22 @@ from barrelcast.operators.broker import FX_TOPIC
 
 
 def decoded_quotes(messages: DataFrame, topic: str = FX_TOPIC) -> DataFrame:
-    """One row per FX-topic message: encoding, typed fields and ``complete`` (batch or stream)."""
-    return messages.where(F.col("topic") == topic).select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"),
-        M.decode_fx_quote(F.col("value")).alias("q"),
-    ).select("partition", "offset", "broker_time", "q.*")
+    """One row per FX-topic message: encoding, typed fields and ``complete`` (batch or stream).
+
+    Each message is unwrapped and parsed once (see ``messages.evaluate_once``).
+    """
+    base = messages.where(F.col("topic") == topic).select(
+        "partition", "offset", F.col("timestamp").alias("broker_time"), M.payload_text(F.col("value")).alias("raw_text")
+    )
+    keep = ["partition", "offset", "broker_time", "raw_text"]
+    obj, encoding = M.unwrap(F.col("raw_text"))
+    stage1 = M.evaluate_once(base, keep, {"encoding": encoding, "obj": obj})
+    stage2 = M.evaluate_once(stage1, keep + ["encoding"], {"f": M.json_fields(F.col("obj"), M.FX_FIELDS)})
+    typed = M.typed_fx_fields(F.col("f"))
+    return M.evaluate_once(stage2, keep + ["encoding"], typed).select(
+        "partition", "offset", "broker_time", "encoding", "currency", "units", "sell", "buy", "mid",
+        "observed_at", "complete", "raw_text",
+    )
 
 
 def message_decode(messages: DataFrame) -> DataFrame:

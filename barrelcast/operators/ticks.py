@@ -17,10 +17,35 @@ def exact_mean(col: str):
 
 
 def decoded_ticks(messages: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
-    """One row per tick-topic message with its decoded fields (batch or stream)."""
-    return messages.where(F.col("topic") == topic).select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"), M.decode_tick(F.col("value")).alias("t")
-    ).select("partition", "offset", "broker_time", "t.*")
+    """One row per tick-topic message with its decoded fields (batch or stream).
+
+    The payload is parsed once per message: text and unwrapping first, then the
+    JSON fields, then typing; each stage is evaluated once (see ``evaluate_once``).
+    """
+    base = messages.where(F.col("topic") == topic).select(
+        "partition", "offset", F.col("timestamp").alias("broker_time"), M.payload_text(F.col("value")).alias("raw_text")
+    )
+    keep = ["partition", "offset", "broker_time", "raw_text"]
+    obj, encoding = M.unwrap(F.col("raw_text"))
+    stage1 = M.evaluate_once(base, keep, {"encoding": encoding, "obj": obj})
+    stage2 = M.evaluate_once(
+        stage1, keep + ["encoding", "obj"], {"f": M.json_fields(F.col("obj"), M.TICK_FIELDS)}
+    )
+    ts_text = F.col("f")["timestamp"]
+    p_text = F.col("f")["price"]
+    stage3 = M.evaluate_once(
+        stage2, keep + ["encoding", "obj"],
+        {"ts_text": ts_text, "p_text": p_text, "event_time": TM.event_time(ts_text),
+         "price": N.strip_ws(p_text).try_cast("decimal(18,4)")},
+    )
+    reason = (
+        F.when(F.col("obj").isNull(), F.lit("not_json"))
+        .when(F.col("ts_text").isNull() | F.col("p_text").isNull(), F.lit("missing_field"))
+        .when(F.col("event_time").isNull() | F.col("price").isNull(), F.lit("bad_value"))
+    )
+    return stage3.select(
+        "partition", "offset", "broker_time", "encoding", "event_time", "price", reason.alias("reason"), "raw_text"
+    )
 
 
 def valid_ticks(messages: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
