@@ -219,9 +219,13 @@ def rolling_day_mean(readings: DataFrame) -> DataFrame:
     """
     r = distinct_readings(readings.where(is_complete())).select("reading_id", "kri_id", "timestamp", "volume")
     day = F.floor(F.unix_micros("timestamp") / F.lit(DAY_US)).cast("bigint")
-    own = r.withColumn("__day", day).withColumn("__own", F.lit(True))
-    context = r.withColumn("__day", day + 1).withColumn("__own", F.lit(False))
-    both = own.unionByName(context).withColumn("__t", F.unix_micros("timestamp"))
+    copies = F.explode(F.array(
+        F.struct(day.alias("__day"), F.lit(True).alias("__own")),
+        F.struct((day + 1).alias("__day"), F.lit(False).alias("__own")),
+    ))
+    both = r.select("*", copies.alias("__c")).select(
+        "reading_id", "kri_id", "timestamp", "volume", "__c.__day", "__c.__own"
+    ).withColumn("__t", F.unix_micros("timestamp"))
     w = Window.partitionBy("kri_id", "__day").orderBy("__t").rangeBetween(-(DAY_US - 1), 0)
     return (
         both.withColumn("n_window", F.count(F.lit(1)).over(w))
