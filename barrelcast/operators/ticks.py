@@ -192,7 +192,7 @@ def daily_price_in_local_currency(ticks: DataFrame, midrates: DataFrame, currenc
         exact_mean("price").alias("avg_price")
     )
     rate_days = (
-        midrates.where((F.trim(F.col("curr")) == currency) & F.col("midrate").isNotNull() & F.col("timestamp").isNotNull())
+        midrates.where((N.strip_ws(F.col("curr")) == currency) & F.col("midrate").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"))
         .agg(F.max(F.struct("timestamp", "midrate")).alias("best"))
     )

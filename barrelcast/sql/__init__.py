@@ -9,21 +9,31 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streaming jobs whose final table must equal a batch job's result.
+SAME_AS = {
+    "volume_stream_daily_city": "volume_daily_city",
+    "tick_stream_daily_stats": "tick_daily_stats",
+    "fx_latest_mid_stream": "fx_latest_mid",
+    "indicator_breach_stream": "indicator_breaches",
+}
+
+
 def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
 def statement(name: str) -> str:
     """The statement for ``name``, with shared decoding steps (``_*.sql``) spliced in."""
-    text = _read(name)
+    text = _read(SAME_AS.get(name, name))
     if "{valid_ticks}" in text:
         text = text.replace("{valid_ticks}", _read("_valid_ticks"))
     if "{fx_quotes}" in text:
         text = text.replace("{fx_quotes}", _read("_fx_quotes"))
+    if "{fx_snapshots}" in text:
+        text = text.replace("{fx_snapshots}", _read("_fx_snapshots"))
     return text
 
 
 def available() -> list[str]:
-    return sorted(
-        p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql") and not p.name.startswith("_")
-    )
+    files = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql") and not p.name.startswith("_")]
+    return sorted(files + list(SAME_AS))

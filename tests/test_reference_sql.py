@@ -3,7 +3,7 @@
 import pytest
 
 from barrelcast import sql as reference_sql
-from barrelcast.plans import broker, indicators, volume
+from barrelcast.plans import batch_jobs, broker, indicators, streams, volume
 from tests.oracle import compare, duck
 
 JOBS = {
@@ -39,11 +39,31 @@ JOBS = {
     "indicator_rolling_day_mean": indicators.run_rolling_day_mean,
     "indicator_hour_spine": indicators.run_hour_spine,
     "indicator_silent_hours": indicators.run_silent_hours,
+    "tick_legacy_parse": broker.run_tick_legacy_parse,
+    "tick_time_render": broker.run_tick_time_render,
+    "tick_price_round": broker.run_tick_price_round,
+    "tick_price_idr_daily": broker.run_tick_price_local_daily,
+    "tick_hourly_filled": broker.run_tick_hourly_filled,
+    "fx_daily_mid": broker.run_fx_daily_mid,
+    "fx_mid_per_unit": broker.run_fx_mid_per_unit,
+    "fx_spread_stats": broker.run_fx_spread_stats,
+    "midrate_missing_loads": broker.run_midrate_missing_loads,
+    "fx_rate_upsert": batch_jobs.run_fx_rate_upsert,
+    "fx_rate_load": streams.run_fx_rate_load,
+    "volume_city_peak_day": volume.run_city_peak_day,
+    "volume_resent_files": volume.run_resent_volume_files,
+    "price_ingest": streams.run_price_ingest,
+    "tick_month_slice": streams.run_tick_month_slice,
+    "tick_stream_daily_stats": streams.run_tick_stream_daily_stats,
+    "fx_latest_mid_stream": streams.run_fx_latest_mid_stream,
 }
 
+# Jobs over landed input files; their comparisons run with the landing steps.
+LANDED = {"volume_ingest", "volume_stream_daily_city", "indicator_breach_stream"}
+
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql.available()) == set(JOBS)
+    assert set(reference_sql.available()) == set(JOBS) | LANDED
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
