@@ -29,6 +29,9 @@ def statement(name: str) -> str:
         text = text.replace("{valid_ticks}", _read("_valid_ticks"))
     if "{fx_quotes}" in text:
         text = text.replace("{fx_quotes}", _read("_fx_quotes"))
+    for part in ("fx_page_quotes", "policy_records", "policy_series"):
+        if "{" + part + "}" in text:
+            text = text.replace("{" + part + "}", _read("_" + part))
     if "{fx_snapshots}" in text:
         text = text.replace("{fx_snapshots}", _read("_fx_snapshots"))
     return text

@@ -3,7 +3,7 @@
 import pytest
 
 from barrelcast import sql as reference_sql
-from barrelcast.plans import batch_jobs, broker, indicators, streams, volume
+from barrelcast.plans import batch_jobs, broker, indicators, pages, streams, volume
 from tests.oracle import compare, duck
 
 JOBS = {
@@ -56,6 +56,13 @@ JOBS = {
     "tick_month_slice": streams.run_tick_month_slice,
     "tick_stream_daily_stats": streams.run_tick_stream_daily_stats,
     "fx_latest_mid_stream": streams.run_fx_latest_mid_stream,
+    "fx_rate_extract": batch_jobs.run_fx_rate_extract,
+    "fx_page_failures": pages.run_fx_page_failures,
+    "page_date_text": pages.run_page_date_text,
+    "policy_rate_extract": batch_jobs.run_policy_rate_extract,
+    "policy_repeated_rows": pages.run_policy_repeated_rows,
+    "policy_rate_series": pages.run_policy_rate_series,
+    "policy_rate_changes": pages.run_policy_rate_changes,
 }
 
 # Jobs over landed input files; their comparisons run with the landing steps.
