@@ -49,3 +49,24 @@ def merged_table(loadable: DataFrame, midrates: DataFrame) -> DataFrame:
     return incoming.join(current, ["curr", "timestamp"], "full_outer").select(
         "curr", "timestamp", F.when(F.col("m_mid").isNotNull(), F.col("m_mid")).otherwise(F.col("t_mid")).alias("midrate")
     )
+
+
+def value_mismatches(loadable: DataFrame, midrates: DataFrame) -> DataFrame:
+    """Keys held by both the table and the messages where a table row disagrees with the message.
+
+    The message value per key is the last delivery's, as in the merge. Both sides are
+    reduced to one row per key before the join.
+    """
+    incoming = latest_message_per_key(loadable).select("curr", "timestamp", F.col("midrate").alias("message_midrate"))
+    rows = keyed_table_rows(midrates).join(incoming, ["curr", "timestamp"])
+    differs = F.col("midrate").isNull() | (F.col("midrate") != F.col("message_midrate"))
+    return (
+        rows.groupBy("curr", "timestamp", "message_midrate")
+        .agg(
+            F.count(F.lit(1)).alias("n_table_rows"),
+            F.count(F.when(differs, F.lit(1))).alias("n_differing"),
+            F.max(F.abs(F.col("midrate") - F.col("message_midrate"))).alias("max_abs_diff"),
+        )
+        .where(F.col("n_differing") > 0)
+        .select("curr", "timestamp", "message_midrate", "n_table_rows", "n_differing", "max_abs_diff")
+    )

@@ -222,3 +222,20 @@ def resent_files(rows: DataFrame) -> DataFrame:
             TM.whole_seconds_between(F.col("file_time"), F.col("original_time")).alias("delay_seconds"),
         )
     )
+
+
+def city_province_conflicts(rows: DataFrame) -> DataFrame:
+    """Sites (exact city text) reported under more than one province.
+
+    The set collected per city is bounded by the number of provinces.
+    """
+    named = rows.where(F.col("city").isNotNull() & F.col("province").isNotNull())
+    return (
+        named.groupBy("city")
+        .agg(
+            F.count_distinct("province").alias("n_provinces"),
+            F.array_join(F.array_sort(F.collect_set("province")), " | ").alias("provinces"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+        .where(F.col("n_provinces") > 1)
+    )

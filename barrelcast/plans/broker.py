@@ -102,3 +102,8 @@ def run_midrate_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_midrate_missing_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     loadable = FX.loadable_rows(_messages(spark, tables_dir))
     return MR.missing_loads(loadable, read_table(spark, tables_dir, MIDRATES))
+
+
+def run_midrate_value_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loadable = FX.loadable_rows(_messages(spark, tables_dir))
+    return MR.value_mismatches(loadable, read_table(spark, tables_dir, MIDRATES))

@@ -65,3 +65,7 @@ def run_late_volume_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_resent_volume_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.resent_files(_rows(spark, tables_dir))
+
+
+def run_city_province_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.city_province_conflicts(_rows(spark, tables_dir))

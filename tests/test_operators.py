@@ -84,3 +84,32 @@ def test_hourly_filled_carries_close(spark):
     out = TK.hourly_filled(ticks).orderBy("hour").collect()
     assert [(r.close_price is not None and float(r.close_price), r.has_ticks) for r in out] == [
         (2.0, True), (2.0, False), (2.0, False), (4.0, True)]
+
+
+def test_city_province_conflicts(spark):
+    from barrelcast.operators import volume as V
+
+    rows = spark.createDataFrame(
+        [("a.csv", 1, "2025-01-01", "1", "P1", "C"), ("a.csv", 2, "2025-01-01", "1", "P2", "C"),
+         ("a.csv", 3, "2025-01-01", "1", None, "C"), ("a.csv", 4, "2025-01-01", "1", "P1", "D"),
+         ("a.csv", 5, "2025-01-01", "1", "P1", "C ")],
+        "file_name string, line_no int, timestamp string, volume string, province string, city string",
+    )
+    out = [tuple(r) for r in V.city_province_conflicts(rows).collect()]
+    assert out == [("C", 2, "P1 | P2", 2)]
+
+
+def test_value_mismatches(spark):
+    from barrelcast.operators import midrates as MR
+
+    ts = dt.datetime(2025, 1, 1, 1)
+    loadable = spark.createDataFrame(
+        [(ts, 10.0, "USD", ts, 0, 1), (ts, 11.0, "USD", dt.datetime(2025, 1, 1, 2), 0, 2), (ts, 5.0, "EUR", ts, 0, 3)],
+        "timestamp timestamp, midrate double, curr string, broker_time timestamp, partition int, offset long",
+    )
+    table = spark.createDataFrame(
+        [(ts, 11.0, "USD "), (ts, 10.0, "USD"), (ts, 5.0, "EUR"), (ts, None, "EUR"), (ts, 1.0, "JPY")],
+        "timestamp timestamp, midrate double, curr string",
+    )
+    out = {r.curr: (r.message_midrate, r.n_table_rows, r.n_differing) for r in MR.value_mismatches(loadable, table).collect()}
+    assert out == {"USD": (11.0, 2, 1), "EUR": (5.0, 2, 1)}

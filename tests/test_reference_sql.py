@@ -63,6 +63,8 @@ JOBS = {
     "policy_repeated_rows": pages.run_policy_repeated_rows,
     "policy_rate_series": pages.run_policy_rate_series,
     "policy_rate_changes": pages.run_policy_rate_changes,
+    "midrate_value_mismatches": broker.run_midrate_value_mismatches,
+    "volume_city_province_conflicts": volume.run_city_province_conflicts,
 }
 
 # Jobs over landed input files; their comparisons run with the landing steps.
