@@ -254,3 +254,55 @@ def silent_hours(readings: DataFrame) -> DataFrame:
         .distinct()
     )
     return hour_spine(readings).join(seen, ["city", "hour"], "left_anti")
+
+
+def breach_streaks(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive breaching complete readings of each ruled indicator.
+
+    Readings are ordered by (timestamp, reading_id). Runs are first found inside
+    (indicator, UTC day) partitions, so a hot indicator is spread over its days. A
+    run that touches neither end of its day is complete as it is; only runs touching
+    a day boundary (at most two per indicator and day) are stitched across days,
+    over a table bounded by indicators times days.
+    """
+    ruled = rules.where(F.col("trigger").isNotNull()).select("kri_id", "trigger", "kri_type")
+    r = distinct_readings(readings.where(is_complete())).join(ruled, "kri_id").select(
+        "kri_id", "reading_id", "timestamp",
+        breach(F.col("volume"), F.col("trigger"), F.col("kri_type")).alias("b"),
+        F.to_date("timestamp").alias("day"),
+    )
+    order = [F.col("timestamp"), F.col("reading_id")]
+    w = Window.partitionBy("kri_id", "day").orderBy(*order)
+    wb = Window.partitionBy("kri_id", "day", "b").orderBy(*order)
+    ranked = r.withColumn("__i", F.row_number().over(w)).withColumn("__g", F.col("__i") - F.row_number().over(wb))
+    ranked = ranked.withColumn("__n_day", F.count(F.lit(1)).over(Window.partitionBy("kri_id", "day")))
+    runs = ranked.where(F.col("b")).groupBy("kri_id", "day", "__g").agg(
+        F.min(F.struct("timestamp", "reading_id")).alias("first"),
+        F.max(F.struct("timestamp", "reading_id")).alias("last"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("__i").alias("__lo"), F.max("__i").alias("__hi"), F.first("__n_day").alias("__n_day"),
+    ).withColumns({"__at_start": F.col("__lo") == 1, "__at_end": F.col("__hi") == F.col("__n_day")})
+    columns = [
+        "kri_id",
+        F.col("first.timestamp").alias("streak_start"), F.col("last.timestamp").alias("streak_end"),
+        F.col("n_readings").cast("bigint").alias("n_readings"),
+        F.col("first.reading_id").alias("first_reading_id"), F.col("last.reading_id").alias("last_reading_id"),
+    ]
+    interior = runs.where(~F.col("__at_start") & ~F.col("__at_end")).select(*columns)
+    days = r.select("kri_id", "day").distinct().withColumn(
+        "__prev_day", F.lag("day").over(Window.partitionBy("kri_id").orderBy("day"))
+    )
+    edge = runs.where(F.col("__at_start") | F.col("__at_end")).join(days, ["kri_id", "day"])
+    we = Window.partitionBy("kri_id").orderBy("day", "__lo")
+    linked = edge.withColumn(
+        "__continues",
+        F.col("__at_start")
+        & F.coalesce(F.lag("__at_end").over(we), F.lit(False))
+        & (F.lag("day").over(we) == F.col("__prev_day")),
+    ).withColumn(
+        "__streak", F.sum(F.when(F.col("__continues"), 0).otherwise(1)).over(we.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    stitched = linked.groupBy("kri_id", "__streak").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_readings").alias("n_readings")
+    ).select(*columns)
+    return interior.unionByName(stitched)

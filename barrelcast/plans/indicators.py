@@ -74,3 +74,7 @@ def run_hour_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_silent_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.silent_hours(_readings(spark, tables_dir))
+
+
+def run_breach_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.breach_streaks(_readings(spark, tables_dir), _rules(spark, tables_dir))

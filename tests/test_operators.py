@@ -113,3 +113,17 @@ def test_value_mismatches(spark):
     )
     out = {r.curr: (r.message_midrate, r.n_table_rows, r.n_differing) for r in MR.value_mismatches(loadable, table).collect()}
     assert out == {"USD": (11.0, 2, 1), "EUR": (5.0, 2, 1)}
+
+
+def test_breach_streaks_cross_days(spark):
+    rules = spark.createDataFrame([("K", "Lower Better", 5.0)], "kri_id string, kri_type string, trigger double")
+    # Day 1: no, yes, yes | day 2: yes, yes | day 3: empty | day 4: yes, no, yes, yes(copy), no
+    rows = [
+        (1, "K", t(1, 1), 1.0, "c", t(1)), (2, "K", t(2, 1), 9.0, "c", t(1)), (3, "K", t(3, 1), 9.0, "c", t(1)),
+        (4, "K", t(1, 2), 9.0, "c", t(1)), (5, "K", t(2, 2), 5.0, "c", t(1)),
+        (6, "K", t(1, 4), 9.0, "c", t(1)), (7, "K", t(2, 4), 1.0, "c", t(1)), (8, "K", t(3, 4), 9.0, "c", t(1)),
+        (8, "K", t(3, 4), 9.0, "c", t(1)), (9, "K", t(4, 4), 1.0, "c", t(1)),
+    ]
+    out = sorted((r.first_reading_id, r.last_reading_id, r.n_readings)
+                 for r in I.breach_streaks(readings(spark, rows), rules).collect())
+    assert out == [(2, 6, 5), (8, 8, 1)]

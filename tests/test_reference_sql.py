@@ -65,6 +65,7 @@ JOBS = {
     "policy_rate_changes": pages.run_policy_rate_changes,
     "midrate_value_mismatches": broker.run_midrate_value_mismatches,
     "volume_city_province_conflicts": volume.run_city_province_conflicts,
+    "indicator_breach_streaks": indicators.run_breach_streaks,
 }
 
 # Jobs over landed input files; their comparisons run with the landing steps.
