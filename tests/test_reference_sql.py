@@ -66,6 +66,7 @@ JOBS = {
     "midrate_value_mismatches": broker.run_midrate_value_mismatches,
     "volume_city_province_conflicts": volume.run_city_province_conflicts,
     "indicator_breach_streaks": indicators.run_breach_streaks,
+    "volume_profile": volume.run_volume_profile,
 }
 
 # Jobs over landed input files; their comparisons run with the landing steps.
