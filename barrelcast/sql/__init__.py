@@ -29,7 +29,7 @@ def statement(name: str) -> str:
         text = text.replace("{valid_ticks}", _read("_valid_ticks"))
     if "{fx_quotes}" in text:
         text = text.replace("{fx_quotes}", _read("_fx_quotes"))
-    for part in ("fx_page_quotes", "policy_records", "policy_series"):
+    for part in ("fx_page_quotes", "policy_records", "policy_series", "recent_digests"):
         if "{" + part + "}" in text:
             text = text.replace("{" + part + "}", _read("_" + part))
     if "{fx_snapshots}" in text:
@@ -38,5 +38,20 @@ def statement(name: str) -> str:
 
 
 def available() -> list[str]:
-    files = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql") and not p.name.startswith("_")]
+    files = [
+        p.name[:-4] for p in resources.files(__name__).iterdir()
+        if p.name.endswith(".sql") and not p.name.startswith(("_", "partial_"))
+    ]
     return sorted(files + list(SAME_AS))
+
+
+def partial(name: str) -> str:
+    """A statement of every column of ``name`` except those whose layout is left open (digests)."""
+    return statement(f"partial_{name}")
+
+
+def partial_available() -> list[str]:
+    return sorted(
+        p.name[len("partial_"):-4] for p in resources.files(__name__).iterdir()
+        if p.name.startswith("partial_") and p.name.endswith(".sql")
+    )

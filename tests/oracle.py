@@ -61,10 +61,10 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def compare(spark_df, con, name: str) -> tuple[bool, str]:
+def compare(spark_df, con, name: str, statement: str | None = None) -> tuple[bool, str]:
     columns = spark_df.columns
     got = sorted(rows_of_spark(spark_df), key=_key)
-    want = sorted(rows_of_duck(con, reference_sql.statement(name), columns), key=_key)
+    want = sorted(rows_of_duck(con, statement or reference_sql.statement(name), columns), key=_key)
     if got == want:
         return True, f"{len(got)} rows"
     extra = [r for r in got if r not in set(want)][:3]

@@ -67,6 +67,13 @@ JOBS = {
     "volume_city_province_conflicts": volume.run_city_province_conflicts,
     "indicator_breach_streaks": indicators.run_breach_streaks,
     "volume_profile": volume.run_volume_profile,
+    "daily_database_job": batch_jobs.run_daily_database_job,
+}
+
+# Jobs with a column whose layout is left open (the HTML digest); the other columns are compared.
+PARTIAL = {
+    "indicator_digest_all": (indicators.run_all_digests, "digest"),
+    "indicator_alert": (batch_jobs.run_indicator_alert, "digest"),
 }
 
 # Jobs over landed input files; their comparisons run with the landing steps.
@@ -83,3 +90,17 @@ def test_job_matches_reference(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     ok, message = compare(JOBS[name](spark, tables_dir), duck(tables_dir), name)
     assert ok, message
+
+
+@pytest.mark.parametrize("name", sorted(PARTIAL))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_job_matches_reference_except_open_layout(spark, request, tables, name):
+    tables_dir = request.getfixturevalue(tables)
+    job, open_column = PARTIAL[name]
+    df = job(spark, tables_dir).drop(open_column)
+    ok, message = compare(df, duck(tables_dir), name, reference_sql.partial(name))
+    assert ok, message
+
+
+def test_every_partial_statement_has_a_job():
+    assert set(reference_sql.partial_available()) == set(PARTIAL)
