@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barrelcast.functions import times as TM
 from barrelcast.functions.text import html_escape
 from barrelcast.operators.ranking import latest_n_per_key
+from barrelcast.operators.spine import time_spine
 
 HIGHER_BETTER = "Higher Better"
 
@@ -240,11 +241,7 @@ def hour_spine(readings: DataFrame) -> DataFrame:
     bounds = readings.where(F.col("timestamp").isNotNull() & F.col("city").isNotNull()).groupBy("city").agg(
         F.date_trunc("day", F.min("timestamp")).alias("lo"), F.date_trunc("day", F.max("timestamp")).alias("hi")
     )
-    hours = F.when(
-        F.col("hi") > F.col("lo"),
-        F.sequence("lo", F.col("hi") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR")),
-    ).otherwise(F.array().cast("array<timestamp>"))
-    return bounds.select("city", F.explode(hours).alias("hour"))
+    return time_spine(bounds, ["city"], "lo", "hi", "1 HOUR", "hour")
 
 
 def silent_hours(readings: DataFrame) -> DataFrame:

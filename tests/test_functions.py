@@ -119,3 +119,24 @@ def test_times(spark):
     ts = spark.createDataFrame([(dt.datetime(2021, 2, 5, 13, 0, 0, 999999),)], "t timestamp")
     row = ts.select(TM.render_message_time(F.col("t")), TM.render_report_time(F.col("t"))).first()
     assert tuple(row) == ("2021-02-05 13:00:00", "05 February, 2021")
+
+
+def test_element_by_class(spark):
+    page = '<div><span class="lbl">x</span><span class="big price">65.40</span><span class="price">1</span></div>'
+    df = spark.createDataFrame([(page,), ("<p>none</p>",)], "html string")
+    got = [r[0] for r in df.select(T.cell_text(H.nth_element_with(F.col("html"), "span", "class", "price"))).collect()]
+    assert got == ["65.40", None]
+
+
+def test_time_spine_edges(spark):
+    import datetime as dt
+
+    from barrelcast.operators.spine import time_spine
+
+    day = dt.datetime(2025, 1, 1)
+    ranges = spark.createDataFrame(
+        [("same", day, day), ("inverted", day + dt.timedelta(days=1), day), ("one_day", day, day + dt.timedelta(days=1))],
+        "k string, lo timestamp, hi timestamp",
+    )
+    counts = {r.k: r.n for r in time_spine(ranges, ["k"], "lo", "hi").groupBy("k").agg(F.count("*").alias("n")).collect()}
+    assert counts == {"one_day": 24}
