@@ -20,6 +20,9 @@ def build_session(app_name: str = "barrelcast", master: str | None = None, **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # File listing of inbound folders with many small files runs as one task per
+        # path by default (up to 10,000 tasks); a few dozen tasks list them faster.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     }
     defaults.update(conf)
     for key, value in defaults.items():
