@@ -207,7 +207,10 @@ def resent_files(rows: DataFrame) -> DataFrame:
                 F.col("__orig.file_time").alias("original_time"))
     )
     copy_lines = rows.select("file_name", *fields).join(candidates.select("file_name", "original_file"), "file_name")
-    orig_lines = rows.select(F.col("file_name").alias("original_file"), *[F.col(c).alias(f"o_{c}") for c in fields])
+    originals = candidates.select("original_file").distinct()
+    orig_lines = rows.select(
+        F.col("file_name").alias("original_file"), *[F.col(c).alias(f"o_{c}") for c in fields]
+    ).join(originals, "original_file", "left_semi")
     cond = [copy_lines["original_file"] == orig_lines["original_file"]] + [
         copy_lines[c].eqNullSafe(orig_lines[f"o_{c}"]) for c in fields
     ]

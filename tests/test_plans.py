@@ -1,5 +1,6 @@
 """Physical plan shape: pushdown, pruning, partial limits, no Python evaluation."""
 
+import re
 import tempfile
 
 from barrelcast.plans import broker, indicators, pages, volume
@@ -43,3 +44,20 @@ def test_month_slice_prunes_partitions(spark, sf0001):
 def test_projection_reaches_scan(spark, sf0001):
     text = plan(volume.run_volume_total(spark, sf0001))
     assert "ReadSchema: struct<volume:string>" in text
+
+
+def test_hot_indicator_is_split_by_day(spark, sf0001):
+    for job in (indicators.run_rolling_day_mean, indicators.run_breach_streaks):
+        text = plan(job(spark, sf0001))
+        assert re.search(r"hashpartitioning\(kri_id#\d+L?, (__)?day#", text), job.__name__
+        assert "SinglePartition" not in text, job.__name__
+
+
+def test_latest_reading_combines_map_side(spark, sf0001):
+    text = indicators.run_breaches(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_max" in text
+
+
+def test_offset_gaps_window_is_bucketed(spark, sf0001):
+    text = plan(broker.run_offset_gaps(spark, sf0001))
+    assert "hashpartitioning(topic" in text and "__b" in text
