@@ -96,3 +96,20 @@ def test_stream_daily_stats_equal_batch(spark, sf0001):
     cols = batch.columns
     assert streamed.select(cols).exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed.select(cols)).count() == 0
+
+
+def test_running_aggregates_restart_without_double_counting(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="fx-")
+
+    def run():
+        latest = running.fx_latest_state(table_stream(spark, sf0001))
+        counts = running.fx_snapshot_count_state(table_stream(spark, sf0001))
+        for q in (running.start_update_stream(latest, f"{base}/latest", f"{base}/cp1", ONCE),
+                  running.start_update_stream(counts, f"{base}/counts", f"{base}/cp2", ONCE)):
+            q.awaitTermination()
+        a = upsert_log.current_rows(spark, f"{base}/latest", ["currency"])
+        b = upsert_log.current_rows(spark, f"{base}/counts", ["currency"])
+        return sorted(tuple(r) for r in a.join(b, "currency").collect())
+
+    first = run()
+    assert first and run() == first
