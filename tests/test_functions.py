@@ -39,6 +39,7 @@ def test_price_text(spark):
 
 
 def test_tick_decoding_never_raises(spark):
+    # Made-up tick payloads for the test, including deliberately truncated and malformed ones.
     values = [
         '{"timestamp": "2025-03-05 13:45:10", "price": "65.4"}',
         '"{\\"timestamp\\": \\"2025-03-05 13:45:10\\", \\"price\\": \\"65.4\\"}"',
@@ -60,6 +61,7 @@ def test_tick_decoding_never_raises(spark):
 
 
 def test_fx_quote_decoding(spark):
+    # Made-up FX quote messages for the test.
     plain = '{"Mata Uang":" USD ","Nilai":"1","Kurs Jual":14400.5,"Kurs Beli":14200.0,"Middle Rate":14300.25,"Tanggal":"2021-12-23 01:02:03"}'
     double = '"' + plain.replace('"', '\\"') + '"'
     no_mid = '{"Mata Uang":"EUR","Nilai":"1","Kurs Jual":1,"Kurs Beli":null,"Tanggal":"2021-12-23 01:02:03"}'
@@ -71,6 +73,8 @@ def test_fx_quote_decoding(spark):
 
 
 def test_html_table_extraction(spark):
+    # A made-up rate page for the test, with a commented-out table, a script, a repeated
+    # heading row, inner tags, entities and a second table.
     page = (
         "<html><!-- <table><tr><td>X</td></tr></table> --><script>var t='<table></table>';</script>"
         '<div id="fxRateBlock"><span>a</span><span> 5 Maret&nbsp;2025 </span>'
@@ -122,6 +126,7 @@ def test_times(spark):
 
 
 def test_element_by_class(spark):
+    # Made-up markup for the test.
     page = '<div><span class="lbl">x</span><span class="big price">65.40</span><span class="price">1</span></div>'
     df = spark.createDataFrame([(page,), ("<p>none</p>",)], "html string")
     got = [r[0] for r in df.select(T.cell_text(H.nth_element_with(F.col("html"), "span", "class", "price"))).collect()]

@@ -12,6 +12,7 @@ READING = "reading_id long, kri_id string, timestamp timestamp, volume double, c
 
 
 def readings(spark, rows):
+    """Indicator readings made up for the tests in this module."""
     return spark.createDataFrame(rows, READING)
 
 
@@ -68,6 +69,7 @@ def test_rolling_window_bounds(spark):
 
 
 def test_policy_cells_skip_newlines(spark):
+    # A made-up history page for the test.
     page = ('<div id="policyRateHistory"><table><thead><tr><th>Tanggal</th></tr></thead><tbody>'
             "<tr><td>a</td><td>\nlink\n</td><td>b</td></tr><tr><td>only</td></tr></tbody></table></div>")
     pages = spark.createDataFrame([(1, 7, 1, dt.datetime(2025, 1, 1), page)],
