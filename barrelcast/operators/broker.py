@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Topic names of the feed: crude price ticks, FX quotes, policy-rate records.
 TICK_TOPIC = "feed.crude.ticks"
 FX_TOPIC = "feed.fx.quotes"
 POLICY_TOPIC = "feed.policy.rates"
