@@ -73,3 +73,34 @@ def test_fx_extract_round_trip(spark, sf001):
                        & (F.col("mid") * 2 != F.col("sell") + F.col("buy")))
     assert bad.count() == 0
     assert quotes.where(F.col("currency").rlike(r"^\s|\s$|<")).count() == 0
+
+
+def test_tick_quantiles_are_day_values_near_exact_rank(spark, sf001):
+    got = {r.day: r for r in broker.run_tick_daily_quantiles(spark, sf001).collect()}
+    prices = {}
+    for r in broker.run_tick_dedup(spark, sf001).select(F.to_date("event_time").alias("d"), "price").collect():
+        prices.setdefault(r.d, []).append(float(r.price))
+    assert set(got) == set(prices)
+    for day, values in prices.items():
+        values.sort()
+        n = len(values)
+        assert got[day].n_ticks == n
+        for q, v in ((0.5, got[day].p50), (0.95, got[day].p95)):
+            exact_rank = next(i for i in range(n) if i + 1 >= q * n)
+            ranks = [i for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n), (day, q, v)
+
+
+def test_upsert_log_compaction_keeps_current_rows(spark, sf0001):
+    import tempfile
+
+    from barrelcast.sinks import upsert_log
+    from barrelcast.sources.broker import table_stream
+    from barrelcast.streaming import running
+
+    base = tempfile.mkdtemp(prefix="log-")
+    state = running.daily_tick_state(table_stream(spark, sf0001, max_files_per_trigger=1))
+    running.start_update_stream(state, f"{base}/log", f"{base}/cp", {"availableNow": True}).awaitTermination()
+    current = upsert_log.current_rows(spark, f"{base}/log", ["day"])
+    compacted = upsert_log.compact(spark, f"{base}/log", ["day"], f"{base}/compacted")
+    assert compacted.exceptAll(current).count() == 0 and current.exceptAll(compacted).count() == 0
