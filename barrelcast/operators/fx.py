@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelcast.functions import messages as M
@@ -106,3 +106,44 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     return decoded_quotes(messages).where(~F.col("complete")).select(
         "partition", "offset", "broker_time", "encoding", "raw_text"
     )
+
+
+def page_topic_reconcile(snapshots: DataFrame, page_quotes: DataFrame, tolerance_seconds: int = 900,
+                         match_within: float = 1e-6) -> DataFrame:
+    """Each published snapshot quote against the page quote it was most likely scraped from.
+
+    For a snapshot (currency, observed_at), the candidate page quotes are those of the
+    same currency fetched within ``tolerance_seconds`` of the capture time; the nearest
+    wins (ties: earlier fetch, lower page_id, lower row_no). This is an as-of join done
+    as an equi-join on (currency, time bucket): buckets are ``tolerance_seconds`` wide
+    and each snapshot probes its own and both neighbouring buckets, so only nearby
+    quotes are paired. status is ``matched``, ``differs``, ``page_unreadable`` (the page
+    quote has no mid) or ``no_page``.
+    """
+    t = F.lit(tolerance_seconds)
+    snaps = snapshots.select("currency", "observed_at", F.col("mid").alias("topic_mid")).withColumn(
+        "__b", F.floor(F.unix_seconds("observed_at") / t)
+    )
+    probes = snaps.withColumn("__probe", F.explode(F.array(F.col("__b") - 1, F.col("__b"), F.col("__b") + 1)))
+    quotes = page_quotes.select(
+        "currency", "page_id", "row_no", F.col("observed_at").alias("fetched_at"),
+        F.col("mid").cast("double").alias("page_mid"),
+    ).withColumn("__probe", F.floor(F.unix_seconds("fetched_at") / t))
+    dt = F.abs(F.unix_seconds("fetched_at") - F.unix_seconds("observed_at"))
+    pairs = probes.join(quotes, ["currency", "__probe"]).where(dt <= t).withColumn("__dt", dt)
+    w = Window.partitionBy("currency", "observed_at").orderBy("__dt", "fetched_at", "page_id", "row_no")
+    nearest = pairs.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).select(
+        "currency", "observed_at", "page_id", "row_no", "fetched_at", "page_mid"
+    )
+    joined = snaps.drop("__b").join(nearest, ["currency", "observed_at"], "left")
+    diff = F.col("topic_mid") - F.col("page_mid")
+    status = (
+        F.when(F.col("page_id").isNull(), F.lit("no_page"))
+        .when(F.col("page_mid").isNull(), F.lit("page_unreadable"))
+        .when(F.abs(diff) <= F.lit(match_within), F.lit("matched"))
+        .otherwise(F.lit("differs"))
+    )
+    return joined.select(
+        "currency", "observed_at", "topic_mid", "page_id", "row_no", "fetched_at", "page_mid",
+        diff.alias("mid_diff"), status.alias("status"),
+    )

@@ -107,3 +107,11 @@ def run_midrate_missing_loads(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_midrate_value_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     loadable = FX.loadable_rows(_messages(spark, tables_dir))
     return MR.value_mismatches(loadable, read_table(spark, tables_dir, MIDRATES))
+
+
+def run_fx_page_topic_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from barrelcast.operators.pages import fx_quotes_from_pages
+
+    snapshots = FX.snapshot_quotes(_messages(spark, tables_dir))
+    quotes = fx_quotes_from_pages(read_table(spark, tables_dir, "fx_pages"))
+    return FX.page_topic_reconcile(snapshots, quotes)

@@ -25,6 +25,12 @@ def _read(name: str) -> str:
 def statement(name: str) -> str:
     """The statement for ``name``, with shared decoding steps (``_*.sql``) spliced in."""
     text = _read(SAME_AS.get(name, name))
+    if "{fx_page_quote_rows}" in text:
+        rows = (
+            "SELECT page_id, row_no, currency, CAST(mid AS DOUBLE) AS page_mid, observed_at AS fetched_at FROM ("
+            + statement("fx_rate_extract") + ")"
+        )
+        text = text.replace("{fx_page_quote_rows}", rows)
     if "{valid_ticks}" in text:
         text = text.replace("{valid_ticks}", _read("_valid_ticks"))
     if "{fx_quotes}" in text:

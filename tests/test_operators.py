@@ -129,3 +129,24 @@ def test_breach_streaks_cross_days(spark):
     out = sorted((r.first_reading_id, r.last_reading_id, r.n_readings)
                  for r in I.breach_streaks(readings(spark, rows), rules).collect())
     assert out == [(2, 6, 5), (8, 8, 1)]
+
+
+def test_page_topic_reconcile_statuses(spark):
+    from decimal import Decimal
+
+    from barrelcast.operators import fx as FX
+
+    base = dt.datetime(2025, 1, 1, 12, 0, 0)
+    snaps = spark.createDataFrame(
+        [("USD", base, 100.0), ("EUR", base, 50.0), ("JPY", base, 1.0), ("GBP", base, 7.0)],
+        "currency string, observed_at timestamp, mid double",
+    )
+    quotes = spark.createDataFrame(
+        [(1, 1, "USD", Decimal("100.00000"), base + dt.timedelta(seconds=899)),   # nearest, in tolerance
+         (2, 1, "USD", Decimal("99.00000"), base + dt.timedelta(seconds=1000)),   # outside tolerance
+         (1, 2, "EUR", Decimal("50.50000"), base - dt.timedelta(seconds=60)),
+         (1, 3, "JPY", None, base + dt.timedelta(seconds=5))],
+        "page_id long, row_no int, currency string, mid decimal(19,5), observed_at timestamp",
+    )
+    out = {r.currency: (r.status, r.page_id) for r in FX.page_topic_reconcile(snaps, quotes).collect()}
+    assert out == {"USD": ("matched", 1), "EUR": ("differs", 1), "JPY": ("page_unreadable", 1), "GBP": ("no_page", None)}

@@ -68,6 +68,7 @@ JOBS = {
     "indicator_breach_streaks": indicators.run_breach_streaks,
     "volume_profile": volume.run_volume_profile,
     "daily_database_job": batch_jobs.run_daily_database_job,
+    "fx_page_topic_reconcile": broker.run_fx_page_topic_reconcile,
 }
 
 # Jobs with a column whose layout is left open (the HTML digest); the other columns are compared.
