@@ -67,15 +67,27 @@ def run_fx_rate_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_midrates(spark, messages, {"path": table_path(tables_dir, "midrates")}, {"path": f"{work}/midrates"})
 
 
-def indicator_alert(spark: SparkSession, readings_ref: dict, rules_ref: dict, outbox_ref: dict, n: int = 10) -> DataFrame:
-    """Digest rows for breaching indicators, appended to the outbox table.
+def indicator_alert(spark: SparkSession, readings_ref: dict, rules_ref: dict, outbox_ref: dict, n: int = 10,
+                    alert_date: str | None = None) -> DataFrame:
+    """Digest rows for breaching indicators, written to the outbox table for ``alert_date``.
 
-    Readings and rules come from relational tables; no SQL text is built from data.
+    Readings and rules come from relational tables; no SQL text is built from data. A
+    Parquet outbox is partitioned by alert date and the day's partition is replaced, so
+    rerunning the day's alert does not duplicate it; a JDBC outbox is appended to.
     """
     digests = I.alert_digests(read_relational(spark, readings_ref), read_relational(spark, rules_ref), n)
-    stamped = digests.withColumn("created_at", F.current_timestamp())
-    append_relational(stamped, outbox_ref)
-    return read_relational(spark, outbox_ref).drop("created_at")
+    day = F.lit(alert_date).cast("date") if alert_date else F.current_date()
+    stamped = digests.withColumn("alert_date", day).withColumn("created_at", F.current_timestamp())
+    if "url" in outbox_ref:
+        append_relational(stamped, outbox_ref)
+        written = read_relational(spark, outbox_ref)
+    else:
+        stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alert_date").parquet(
+            outbox_ref["path"]
+        )
+        written = spark.read.parquet(outbox_ref["path"])
+    this_day = stamped.select("alert_date").limit(1)
+    return written.join(this_day, "alert_date", "left_semi").drop("created_at", "alert_date")
 
 
 def run_indicator_alert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,3 +104,17 @@ def test_upsert_log_compaction_keeps_current_rows(spark, sf0001):
     current = upsert_log.current_rows(spark, f"{base}/log", ["day"])
     compacted = upsert_log.compact(spark, f"{base}/log", ["day"], f"{base}/compacted")
     assert compacted.exceptAll(current).count() == 0 and current.exceptAll(compacted).count() == 0
+
+
+def test_alert_rerun_does_not_duplicate(spark, sf0001):
+    import tempfile
+
+    from barrelcast.plans.batch_jobs import indicator_alert
+    from barrelcast.sources.tables import table_path
+
+    outbox = {"path": tempfile.mkdtemp(prefix="outbox-") + "/o"}
+    refs = ({"path": table_path(sf0001, "kri_readings")}, {"path": table_path(sf0001, "kri_rules")})
+    first = indicator_alert(spark, *refs, outbox, alert_date="2025-12-31").count()
+    again = indicator_alert(spark, *refs, outbox, alert_date="2025-12-31").count()
+    other = indicator_alert(spark, *refs, outbox, alert_date="2026-01-01").count()
+    assert first == again == other and spark.read.parquet(outbox["path"]).count() == 2 * first
