@@ -113,3 +113,13 @@ def test_running_aggregates_restart_without_double_counting(spark, sf0001):
 
     first = run()
     assert first and run() == first
+
+
+def test_bounded_state_variant_equals_exact_when_lateness_is_within_bound(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="bounded-")
+    state = running.daily_tick_state(table_stream(spark, sf0001, max_files_per_trigger=1), max_lateness="30 days")
+    running.start_update_stream(state, f"{base}/log", f"{base}/cp", ONCE).awaitTermination()
+    streamed = upsert_log.current_rows(spark, f"{base}/log", ["day"])
+    batch = TK.daily_stats(TK.distinct_ticks(read_table(spark, sf0001, "broker_messages")))
+    assert streamed.select(batch.columns).exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed.select(batch.columns)).count() == 0
