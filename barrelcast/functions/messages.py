@@ -65,24 +65,31 @@ def evaluate_once(df: DataFrame, keep: list[str], exprs: dict[str, Column]) -> D
     return df.select(*keep, F.inline(packed))
 
 
-def decode_tick(value: Column) -> Column:
-    """Struct ``(encoding, ts_text, price_text, event_time, price, reason)`` of a tick message."""
-    text = payload_text(value)
-    obj, encoding = unwrap(text)
-    fields = json_fields(obj, TICK_FIELDS)
-    ts_text = fields["timestamp"]
-    p_text = fields["price"]
-    ts = event_time(ts_text)
-    price = strip_ws(p_text).try_cast("decimal(18,4)")
-    reason = (
+def typed_tick_fields(ts_text: Column, p_text: Column) -> dict[str, Column]:
+    """Event time (microseconds, UTC) and decimal price from the two field texts."""
+    return {"event_time": event_time(ts_text), "price": strip_ws(p_text).try_cast("decimal(18,4)")}
+
+
+def tick_reject_reason(obj: Column, ts_text: Column, p_text: Column, ts: Column, price: Column) -> Column:
+    """First failing check of a tick message, or null for a valid tick."""
+    return (
         F.when(obj.isNull(), F.lit("not_json"))
         .when(ts_text.isNull() | p_text.isNull(), F.lit("missing_field"))
         .when(ts.isNull() | price.isNull(), F.lit("bad_value"))
     )
+
+
+def decode_tick(value: Column) -> Column:
+    """Struct ``(encoding, event_time, price, reason, raw_text)`` of a tick message, as one expression."""
+    text = payload_text(value)
+    obj, encoding = unwrap(text)
+    fields = json_fields(obj, TICK_FIELDS)
+    typed = typed_tick_fields(fields["timestamp"], fields["price"])
+    reason = tick_reject_reason(obj, fields["timestamp"], fields["price"], typed["event_time"], typed["price"])
     return F.struct(
         encoding.alias("encoding"),
-        ts.alias("event_time"),
-        price.alias("price"),
+        typed["event_time"].alias("event_time"),
+        typed["price"].alias("price"),
         reason.alias("reason"),
         text.alias("raw_text"),
     )

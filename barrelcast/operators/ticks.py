@@ -35,13 +35,10 @@ def decoded_ticks(messages: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
     p_text = F.col("f")["price"]
     stage3 = M.evaluate_once(
         stage2, keep + ["encoding", "obj"],
-        {"ts_text": ts_text, "p_text": p_text, "event_time": TM.event_time(ts_text),
-         "price": N.strip_ws(p_text).try_cast("decimal(18,4)")},
+        {"ts_text": ts_text, "p_text": p_text, **M.typed_tick_fields(ts_text, p_text)},
     )
-    reason = (
-        F.when(F.col("obj").isNull(), F.lit("not_json"))
-        .when(F.col("ts_text").isNull() | F.col("p_text").isNull(), F.lit("missing_field"))
-        .when(F.col("event_time").isNull() | F.col("price").isNull(), F.lit("bad_value"))
+    reason = M.tick_reject_reason(
+        F.col("obj"), F.col("ts_text"), F.col("p_text"), F.col("event_time"), F.col("price")
     )
     return stage3.select(
         "partition", "offset", "broker_time", "encoding", "event_time", "price", reason.alias("reason"), "raw_text"
