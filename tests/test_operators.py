@@ -150,3 +150,11 @@ def test_page_topic_reconcile_statuses(spark):
     )
     out = {r.currency: (r.status, r.page_id) for r in FX.page_topic_reconcile(snaps, quotes).collect()}
     assert out == {"USD": ("matched", 1), "EUR": ("differs", 1), "JPY": ("page_unreadable", 1), "GBP": ("no_page", None)}
+
+
+def test_rule_without_readings_has_no_digest(spark):
+    rules = spark.createDataFrame([("K", "Lower Better", 1.0), ("EMPTY", "Lower Better", 1.0)],
+                                  "kri_id string, kri_type string, trigger double")
+    rows = [(1, "K", t(1), 5.0, "c", t(2))]
+    ids = [r.kri_id for r in I.all_digests(readings(spark, rows), rules).collect()]
+    assert ids == ["K"]

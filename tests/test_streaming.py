@@ -123,3 +123,18 @@ def test_bounded_state_variant_equals_exact_when_lateness_is_within_bound(spark,
     batch = TK.daily_stats(TK.distinct_ticks(read_table(spark, sf0001, "broker_messages")))
     assert streamed.select(batch.columns).exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed.select(batch.columns)).count() == 0
+
+
+def test_store_splits_files_at_the_cap_and_routes_null_days(spark):
+    import datetime as dt
+
+    from barrelcast.sinks.files import write_day_partitioned_json
+
+    base = tempfile.mkdtemp(prefix="cap-") + "/store"
+    rows = [(dt.datetime(2025, 2, 1, 0, 0, i % 60), 1.0) for i in range(201)] + [(None, 2.0)]
+    df = spark.createDataFrame(rows, "ts timestamp, v double").coalesce(1)
+    df = df.withColumns({"year": F.year("ts"), "month": F.month("ts"), "day": F.dayofmonth("ts")})
+    write_day_partitioned_json(df, base, max_records_per_file=200)
+    day_files = glob.glob(f"{base}/year=2025/month=2/day=1/*.json")
+    assert len(day_files) == 2
+    assert glob.glob(f"{base}/year=__HIVE_DEFAULT_PARTITION__/*/*/*.json")
