@@ -158,3 +158,15 @@ def test_rule_without_readings_has_no_digest(spark):
     rows = [(1, "K", t(1), 5.0, "c", t(2))]
     ids = [r.kri_id for r in I.all_digests(readings(spark, rows), rules).collect()]
     assert ids == ["K"]
+
+
+def test_tick_precision_and_legacy_hour(spark):
+    msg = b'{"timestamp": "2025-03-05 13:45:10", "price": "65.4"}'  # made-up tick for the test
+    messages = spark.createDataFrame(
+        [("feed.crude.ticks", 0, 7, dt.datetime(2025, 3, 5, 13, 45, 11), msg)],
+        "topic string, partition int, offset long, timestamp timestamp, value binary",
+    )
+    valid = TK.valid_ticks(messages).first()
+    legacy = TK.legacy_parse(messages).first()
+    assert valid.event_time == dt.datetime(2025, 3, 5, 13, 45, 10)
+    assert legacy.legacy_time == dt.datetime(2025, 3, 5, 13, 0, 0) and legacy.legacy_price == "65.4"
