@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count
+from struct import pack as pack_ids
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from barrelcast.llm.word_cache import Remembered, load, split_marks
+from barrelcast.llm.word_cache import Remembered, Units, load
 
 #: Rests of documents that are packed together; a task holds their ids (4 bytes each) meanwhile.
 PACKED_TOGETHER = 20_000
@@ -72,24 +72,27 @@ class _Encoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = load(definition)
-        self.parts = Remembered(self._encode)
-        self.words = Remembered(self._by_part)
+        [(space, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")
+        self.units = Units(self.tokenizer, lower=False, space=space, result=self._packed)
+        self.words = Remembered(self._with_space)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return pack_ids(f"<{len(ids)}I", *ids)
 
-    def _by_part(self, words: list[str]) -> list[bytes]:
-        pairs = [split_marks(w) for w in words]
-        ids = self.parts.learn({part for pair in pairs for part in pair if part})
-        return [ids(word) + ids(marks) if marks else ids(word) for word, marks in pairs]
+    def _with_space(self, words: list[str]) -> Iterator[bytes]:
+        """Words follow a space, which is part of their token, unless they begin a text and so are marked by one."""
+        return self.units([word[1:] if word[:1] == " " else " " + word for word in words])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """A space begins a new token unless another white space or the end of the text follows."""
-        words = [[] if "  " in t else [t[:0] + w if k == 0 else " " + w for k, w in enumerate(t.split(" "))] for t in texts]
-        ids = self.words.learn({w for found in words for w in found if w})
+        """Between single spaces, words are encoded alike wherever they stand; other texts go to the tokenizer whole."""
+        words = [text.split(" ") if "  " not in text else [] for text in texts]
+        for found in words:
+            if found:
+                found[0] = " " + found[0]
+        ids = self.words.learn(set().union(*words))
         return [
-            b"".join([ids(w) for w in found if w]) if found else self._encode([text])[0]
+            b"".join(map(ids, found)) if found else self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
             for text, found in zip(texts, words, strict=True)
         ]
 
@@ -114,7 +117,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id: int = 0
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    tail = np.array([end_id], "<u4").tobytes()
+    tail = pack_ids("<I", end_id)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if definition.value not in _encoders:

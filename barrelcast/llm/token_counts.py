@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from barrelcast.llm.word_cache import Remembered, load, split_marks
+from barrelcast.llm.word_cache import Remembered, Units, load
 
 WORD_END = "</w>"
 
@@ -26,21 +26,11 @@ def frequent_lengths(definition: str) -> dict[str, int]:
 
 class _Counter:
     def __init__(self, definition: str, frequent: dict[str, int]) -> None:
-        self.tokenizer = load(definition)
-        self.parts = Remembered(self._encode, frequent)
-        self.words = Remembered(self._by_part, frequent)
-
-    def _encode(self, words: list[str]) -> list[int]:
-        return list(map(len, self.tokenizer.encode_batch(words, add_special_tokens=False)))
-
-    def _by_part(self, words: list[str]) -> list[int]:
-        pairs = [split_marks(w) for w in words]
-        tokens = self.parts.learn({part for pair in pairs for part in pair if part})
-        return [tokens(word) + (tokens(marks) if marks else 0) for word, marks in pairs]
+        self.words = Remembered(Units(load(definition), lower=True, space=" ", result=len), frequent)
 
     def __call__(self, texts: list[str]) -> list[int]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        tokens = self.words.learn({w for found in words for w in found})
+        tokens = self.words.learn(set().union(*words))
         return [sum(map(tokens, found)) for found in words]
 
 
