@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that a model is fitted on, and the bytes up to which one is used.
-SAMPLE, LONGEST = 8000, 30_000
+SAMPLE, LONGEST = 5000, 20_000
 #: How much more often than by chance, as a log-likelihood ratio, a word's sentences must lie in toxic documents.
 LEAST_EVIDENCE = 15.0
 ROUNDS, RATE, SHRINK = 200, 0.1, 1e-4
