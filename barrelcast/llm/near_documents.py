@@ -22,7 +22,7 @@ BLOCK = 1024
 #: Ids that may be broadcast to pick documents out of a scan (8 MB).
 BROADCAST_IDS = 1_000_000
 #: Words whose hashes a worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _U = np.uint64
 _EMPTY = _U(2**64 - 1)

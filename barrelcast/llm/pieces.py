@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from barrelcast.llm.word_cache import Remembered
@@ -16,6 +16,8 @@ from barrelcast.llm.word_cache import Remembered
 SPACE = "▁"
 #: Words up to this length are remembered; longer ones are searched each time.
 LONGEST_REMEMBERED = 64
+#: Pairs of pieces that a worker remembers before it starts afresh.
+REMEMBERED_PAIRS = 300_000
 
 _WITH_SPACES = re.compile(r" *[^ ]+| +")
 
@@ -43,12 +45,16 @@ class PieceModel:
         self.text = [b""] * size
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
+        lengths: dict[str, set[int]] = {}
         for piece, i in self.ids.items():
             self.text[i] = piece.replace(SPACE, " ").encode()
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        #: Lengths, longest first, of the pieces of at least two characters that end with these two.
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items() if len(end) == 2}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces that span words aren't supported")
-        self.stays = lru_cache(maxsize=500_000)(self._stays)
-        self.words = Remembered(lambda words: [self._ids(w) for w in words])
+        self.pairs: dict[tuple[str, str], bool] = {}
+        self.words = Remembered(lambda words: map(self._ids, words))
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text: the best-scored neighbours are joined, the first of equals, until none can be."""
@@ -62,40 +68,49 @@ class PieceModel:
 
     def _stays(self, before: str, piece: str) -> bool:
         """Whether two neighbouring pieces come out of merging their text."""
-        return self.merged(before + piece) == ([before, piece] if before else [piece])
+        if len(self.pairs) >= REMEMBERED_PAIRS:
+            self.pairs.clear()
+        self.pairs[before, piece] = found = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return found
 
     def stream(self, text: str) -> Iterator[str]:
         """Pieces of a text of any length, as soon as they are final."""
-        last = {-1: ""}  # the last piece of the text up to a position
-        final = -1
-        for end in range(len(text)):
-            for start in range(max(final + 1, end - self.longest + 1), end + 1):
-                piece = text[start : end + 1]
-                if (start == end or piece in self.ids) and start - 1 in last and self.stays(last[start - 1], piece):
-                    last[end] = piece
-                    break
-            if end - final > 4 * self.longest:
+        last = [""]  # the last piece of the text up to each position since the final boundary
+        final, pairs, ids, none = 0, self.pairs, self.ids, ()
+        for end in range(1, len(text) + 1):
+            for length in self.lengths.get(text[end - 2 : end], none):
+                if end - length >= final and (piece := text[end - length : end]) in ids:
+                    before = last[end - length - final]
+                    if (stays := pairs.get((before, piece))) is None:
+                        stays = self._stays(before, piece)
+                    if stays:
+                        break
+            else:
+                piece = text[end - 1]
+            last.append(piece)
+            if end - final > 8 * self.longest:
                 reachable = set(range(end - self.longest + 1, end + 1))
                 while len(reachable) > 1:
                     newest = max(reachable)
                     reachable.remove(newest)
-                    reachable.add(newest - len(last[newest]))
+                    reachable.add(max(final, newest - len(last[newest - final])))
                 if (boundary := reachable.pop()) > final:
-                    yield from self._path(last, final, boundary)
-                    last = {k: v for k, v in last.items() if k >= boundary}
-                    final = boundary
-        yield from self._path(last, final, len(text) - 1)
-
-    def _path(self, last: dict[int, str], start: int, end: int) -> list[str]:
-        pieces = []
-        while end > start:
+                    yield from self._path(last[: boundary - final + 1])
+                    last, final = last[boundary - final :], boundary
+        yield from self._path(last)
+
+    @staticmethod
+    def _path(last: list[str]) -> list[str]:
+        pieces, end = [], len(last) - 1
+        while end > 0:
             pieces.append(last[end])
             end -= len(last[end])
         return pieces[::-1]
 
-    def _ids(self, text: str) -> bytes:
+    def _ids(self, word: str) -> bytes:
+        """Ids of a word without the space that begins it; further spaces before it are part of it."""
         found: list[int] = []
-        for piece in self.stream(text):
+        for piece in self.stream(SPACE + word.replace(" ", SPACE)):
             if piece in self.ids:
                 found.append(self.ids[piece])
             else:
@@ -110,12 +125,14 @@ class PieceModel:
             if not text:
                 cut.append([])
             elif "  " in text or text[0] == " " or text[-1] == " ":
-                cut.append([w.replace(" ", SPACE) for w in _WITH_SPACES.findall(" " + text)])
+                cut.append([w[1:] for w in _WITH_SPACES.findall(" " + text)])
             else:
-                cut.append([SPACE + w for w in text.split(" ")])
-        ids = self.words.learn({w for words in cut for w in words if len(w) <= LONGEST_REMEMBERED})
+                cut.append(text.split(" "))
+        distinct = set().union(*cut)
+        long = {word: self._ids(word) for word in distinct if len(word) > LONGEST_REMEMBERED}
+        ids = self.words.learn(distinct.difference(long))
         return [
-            np.frombuffer(b"".join([ids(w) if len(w) <= LONGEST_REMEMBERED else self._ids(w) for w in words]), "<i4")
+            np.frombuffer(b"".join([long[w] if w in long else ids(w) for w in words] if long else map(ids, words)), "<i4")
             for words in cut
         ]
 
@@ -134,33 +151,30 @@ def _model(definition: bytes) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``ids`` (array of int) of each document.
+    """Adds ``ids`` (array of int), the pieces of ``text``, to documents; their other columns stay.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored. Null and empty texts have no ids;
-    repeated and null doc_ids keep a row each; an empty table gives no rows.
+    A column of that name is replaced. Null and empty texts have no ids; an empty table gives no rows.
     """
     with open(model_file, "rb") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _model(definition.value)
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                yield part.assign(ids=model.encode(part["text"].fillna("").tolist()))
+        for texts in batches:
+            texts = texts.fillna("").tolist()
+            yield pd.Series([ids for k in range(0, len(texts), 500) for ids in model.encode(texts[k : k + 500])], dtype=object)
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, text string, ids array<int>")
+    return docs.withColumn("ids", F.pandas_udf(run, "array<int>")(F.col("text")))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Adds ``decoded``, the text of ``ids``, to a table with that column; null ids give a null."""
+    """Adds ``decoded``, the text of ``ids``; null ids give a null. Other columns stay, one of that name is replaced."""
     with open(model_file, "rb") as file:
         definition = encoded.sparkSession.sparkContext.broadcast(file.read())
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _model(definition.value)
-        for batch in batches:
-            yield batch.assign(decoded=[None if ids is None else model.decode(ids.tolist()) for ids in batch["ids"]])
+        for column in batches:
+            yield pd.Series([None if ids is None else model.decode(ids.tolist()) for ids in column], dtype=object)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name != "decoded")
-    return encoded.drop("decoded").mapInPandas(run, f"{fields}, decoded string")
+    return encoded.withColumn("decoded", F.pandas_udf(run, "string")(F.col("ids")))

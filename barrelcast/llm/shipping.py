@@ -14,7 +14,11 @@ _sent: set[str] = set()
 
 
 def share_code(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application."""
+    """Send the library's source to the executors, once per application.
+
+    Texts can be long, so they also go to Python in smaller batches than Spark's default.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     context = spark.sparkContext
     if context.applicationId not in _sent:
         source = Path(barrelcast.__file__).parent
