@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import exp
+from math import exp, log
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,14 @@ _WORD = re.compile(r"[^\W\d_]+")
 _MARKS = bytes.maketrans(bytes(range(64)) + b"[\\]^_`@{|}~", b" " * 75)
 
 
+def _evidence(suspect: int, seen: int, share: float) -> float:
+    """Log-likelihood ratio of ``suspect`` out of ``seen`` sentences against the ``share`` of all; 0 if not above it."""
+    rate = suspect / seen
+    if rate <= share:
+        return 0.0
+    return suspect * log(rate / share) + ((seen - suspect) * log((1 - rate) / (1 - share)) if suspect < seen else 0.0)
+
+
 def fit(texts: list[str], toxic: list[int]) -> tuple[dict[str, float], float]:
     """Word weights and a bias so that sentence scores, combined by noisy-or, give the documents' labels.
 
@@ -37,7 +45,7 @@ def fit(texts: list[str], toxic: list[int]) -> tuple[dict[str, float], float]:
     share = sum(sentences.values()) / max(1, len(sentences))
     seen = Counter(w for words in sentences for w in words)
     suspect = Counter(w for words, bad in sentences.items() if bad for w in words)
-    telling = sorted(w for w, n in suspect.items() if n * np.log(n / (seen[w] * share)) >= LEAST_EVIDENCE)
+    telling = sorted(w for w, n in suspect.items() if _evidence(n, seen[w], share) >= LEAST_EVIDENCE)
     vocabulary = {w: k for k, w in enumerate(telling)}
     word, sentence, document = [], [], []
     for k, bag in enumerate(bags):

@@ -59,7 +59,7 @@ def test_toxicity_is_learnt_from_documents_and_located(spark, documents):
     for k in range(400):
         sentences = [" ".join(f"w{rng.choice('abcdefgh')}{'xyz'[rng.randrange(3)]}" for _ in range(6)) for _ in range(rng.randrange(1, 20))]
         if k % 5 == 0:
-            sentences.insert(rng.randrange(len(sentences) + 1), "you BLORP, you")
+            sentences.insert(rng.randrange(len(sentences) + 1), f"you BLORP {rng.choice(sentences)}")
         texts.append(". ".join(sentences))
         toxic.append(int(k % 5 == 0))
     labels = spark.createDataFrame([*enumerate(toxic), (None, 1), (3, None)], "doc_id bigint, toxic int")
