@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrelcast.functions.numbers import plain_double
 from barrelcast.functions.text import strip_ws
 from barrelcast.functions.times import event_time, message_time
 
@@ -98,14 +99,14 @@ def decode_tick(value: Column) -> Column:
 def typed_fx_fields(fields: Column) -> dict[str, Column]:
     """Typed quote fields from the struct of field texts; ``complete`` needs currency, mid, time."""
     currency = strip_ws(fields[FX_CURRENCY])
-    mid = strip_ws(fields[FX_MID]).try_cast("double")
+    mid = plain_double(fields[FX_MID])
     observed_at = message_time(fields[FX_DATE])
     complete = F.coalesce((F.length(currency) > 0) & mid.isNotNull() & observed_at.isNotNull(), F.lit(False))
     return {
         "currency": currency,
         "units": strip_ws(fields[FX_UNITS]).try_cast("decimal(18,4)"),
-        "sell": strip_ws(fields[FX_SELL]).try_cast("double"),
-        "buy": strip_ws(fields[FX_BUY]).try_cast("double"),
+        "sell": plain_double(fields[FX_SELL]),
+        "buy": plain_double(fields[FX_BUY]),
         "mid": mid,
         "observed_at": observed_at,
         "complete": complete,
@@ -121,5 +122,5 @@ def decode_fx_quote(value: Column) -> Column:
 
 
 def encode_json(*cols: Column) -> Column:
-    """One JSON object per row, as UTF-8 bytes ready for a message value."""
-    return F.to_json(F.struct(*cols)).cast("binary")
+    """One JSON object per row, as UTF-8 bytes ready for a message value; null fields are kept as null."""
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")

@@ -40,6 +40,18 @@ def volume_exact(c: Column) -> Column:
     return F.when(ok & (wide == wide.try_cast("decimal(20,5)")), wide.try_cast("decimal(20,5)"))
 
 
+def volume_for_totals(c: Column) -> Column:
+    """The value as ``decimal(38,10)``, wide enough to add up before a total is rounded; null for junk."""
+    text, ok = _plain(c)
+    return F.when(ok, text.try_cast("decimal(38,10)"))
+
+
+def plain_double(c: Column) -> Column:
+    """Plain numeric text as double; words such as ``NaN`` and suffixes such as ``12d`` are null."""
+    text = strip_ws(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def is_plain_decimal(c: Column) -> Column:
     return F.coalesce(strip_ws(c).rlike(PLAIN_DECIMAL), F.lit(False))
 

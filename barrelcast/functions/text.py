@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Surrounding white space as Python's str.strip() sees it, including the non-breaking space.
 _EDGE_SPACE = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$"
 
-# Named and numeric character references decoded in cell text. &amp; comes last so
-# that an escaped reference such as "&amp;lt;" decodes once, to "&lt;".
-HTML_ENTITIES = [
-    ("&nbsp;", "\u00a0"), ("&#160;", "\u00a0"), ("&#xa0;", "\u00a0"),
-    ("&lt;", "<"), ("&#60;", "<"), ("&gt;", ">"), ("&#62;", ">"),
-    ("&quot;", '"'), ("&#34;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&#x27;", "'"),
-    ("&raquo;", "\u00bb"), ("&laquo;", "\u00ab"), ("&copy;", "\u00a9"), ("&reg;", "\u00ae"),
-    ("&mdash;", "\u2014"), ("&ndash;", "\u2013"), ("&hellip;", "\u2026"), ("&euro;", "\u20ac"),
-    ("&amp;", "&"), ("&#38;", "&"),
-]
+# A character reference, or a stretch of text between two of them.
+_REFERENCE_OR_TEXT = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+"
+_NAMED = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}
 
 # Characters escaped when readings are put into an HTML digest.
 HTML_ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")]
@@ -32,11 +27,32 @@ def strip_tags(c: Column) -> Column:
     return F.regexp_replace(c, r"<[^>]*>", "")
 
 
+def _character(code: Column) -> Column:
+    """The character of a code point, null outside the range of characters."""
+    valid = ((code > 0) & (code < 0xD800)) | ((code > 0xDFFF) & (code <= 0x10FFFF))
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+
+
 def decode_entities(c: Column) -> Column:
-    out = c
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Named and numeric character references decoded in one pass, so ``&amp;lt;`` gives ``&lt;``.
+
+    References that name no character stay as they are.
+    """
+    named = F.create_map(*(F.lit(x) for pair in _NAMED.items() for x in pair))
+
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, r"^&([A-Za-z][A-Za-z0-9]*);$", 1)
+        hexadecimal = F.conv(F.regexp_extract(part, r"^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).cast("bigint")
+        decimal = F.regexp_extract(part, r"^&#([0-9]+);$", 1).try_cast("bigint")
+        character = (
+            F.when(part.rlike(r"^&#[xX]"), _character(hexadecimal))
+            .when(part.startswith("&#"), _character(decimal))
+            .when(part.startswith("&"), F.element_at(named, name))
+        )
+        return F.coalesce(character, part)
+
+    parts = F.regexp_extract_all(c, F.lit(f"({_REFERENCE_OR_TEXT})"), 1)
+    return F.when(c.contains("&"), F.array_join(F.transform(parts, decoded), "")).otherwise(c)
 
 
 def cell_text(c: Column, trim: bool = True) -> Column:

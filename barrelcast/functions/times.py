@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event times on the wire: yyyy-MM-dd HH:mm:ss, optional fraction, optional T, optional Z.
-EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
+EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
 REPORT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 # Indonesian month names, January to December, as printed on rate pages.
@@ -22,8 +22,8 @@ REPORT_FORMAT = "dd MMMM, yyyy"
 
 
 def event_time(c: Column) -> Column:
-    """Wire time to a microsecond timestamp; anything else is null, never an error."""
-    normal = F.regexp_replace(F.regexp_replace(c, "T", " "), "Z$", "")
+    """Wire time to a timestamp, cut to the microsecond; anything else is null, never an error."""
+    normal = F.regexp_replace(F.regexp_replace(c, "T", " "), r"(\.[0-9]{6})[0-9]*Z?$|Z$", "$1")
     return F.when(c.rlike(EVENT_TIME), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))
 
 

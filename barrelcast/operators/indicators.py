@@ -108,10 +108,10 @@ def digest_html(rows: Column) -> Column:
 def recent_digests(readings: DataFrame, rules: DataFrame, n: int = 10) -> DataFrame:
     """Per ruled indicator: its n newest readings, incomplete ones then dropped, as a digest.
 
-    Readings are semi-joined to the rules first, so only ruled indicators are ranked.
+    Readings are ranked before they meet the rules: each task passes on at most ``n`` of an
+    indicator, so a hot one stays split however large the rules table is.
     """
-    ruled = readings.join(rules.select("kri_id"), "kri_id", "left_semi")
-    top = latest_n_per_key(ruled, "kri_id", newest_first(), n, "reading_id")
+    top = latest_n_per_key(readings, "kri_id", newest_first(), n, "reading_id")
     kept = top.where(is_complete() & F.col("city").isNotNull())
     grouped = kept.groupBy("kri_id").agg(
         F.min(F.struct("rank", "reading_id", "timestamp", "volume")).alias("latest"),
@@ -267,7 +267,7 @@ def breach_streaks(readings: DataFrame, rules: DataFrame) -> DataFrame:
         "kri_id", "reading_id", "timestamp",
         breach(F.col("volume"), F.col("trigger"), F.col("kri_type")).alias("b"),
         F.to_date("timestamp").alias("day"),
-    )
+    ).repartition("kri_id", "day")  # a join that isn't broadcast leaves an indicator in one partition
     order = [F.col("timestamp"), F.col("reading_id")]
     w = Window.partitionBy("kri_id", "day").orderBy(*order)
     wb = Window.partitionBy("kri_id", "day", "b").orderBy(*order)

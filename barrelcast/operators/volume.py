@@ -102,7 +102,7 @@ def volume_preview(rows: DataFrame, n: int = 20) -> DataFrame:
 
 
 def with_day_and_exact(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"day": TM.report_day(F.col("timestamp")), "exact": N.volume_exact(F.col("volume"))})
+    return rows.withColumns({"day": TM.report_day(F.col("timestamp")), "exact": N.volume_for_totals(F.col("volume"))})
 
 
 def daily_city_volume(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from barrelcast.operators import indicators as I
 from barrelcast.operators import midrates as MR
 from barrelcast.operators import pages as P
 from barrelcast.session import run_folder
+from barrelcast.sinks.files import read_written
 from barrelcast.sinks.messages import publish
 from barrelcast.sinks.relational import append_relational, overwrite_relational, read_relational
 from barrelcast.sources.tables import read_table, table_path
@@ -54,8 +55,11 @@ def merge_midrates(spark: SparkSession, messages: DataFrame, table_ref: dict, ta
     """Merge loadable FX messages into the mid-rate table, one row per (curr, timestamp).
 
     The merged table is written to ``target_ref`` (a new version, since a table
-    cannot be overwritten while it is being read) and read back.
+    cannot be overwritten while it is being read) and read back. The same table as
+    source and target is refused, since its rows would be lost.
     """
+    if all(table_ref.get(k) == target_ref.get(k) for k in ("url", "dbtable", "path")):
+        raise ValueError("the merged table needs a target of its own")
     merged = MR.merged_table(FX.loadable_rows(messages), read_relational(spark, table_ref))
     overwrite_relational(merged, target_ref)
     return read_relational(spark, target_ref).select("curr", "timestamp", "midrate")
@@ -76,8 +80,17 @@ def indicator_alert(spark: SparkSession, readings_ref: dict, rules_ref: dict, ou
     rerunning the day's alert does not duplicate it; a JDBC outbox is appended to.
     """
     digests = I.alert_digests(read_relational(spark, readings_ref), read_relational(spark, rules_ref), n)
-    day = F.lit(alert_date).cast("date") if alert_date else F.current_date()
-    stamped = digests.withColumn("alert_date", day).withColumn("created_at", F.current_timestamp())
+    return write_outbox(digests, outbox_ref, alert_date)
+
+
+def write_outbox(digests: DataFrame, outbox_ref: dict, alert_date: str | None = None) -> DataFrame:
+    """Put digest rows into the outbox of a day, today by default, and return that day's rows.
+
+    The day is fixed once, so a run over midnight stays whole. No digests give no rows.
+    """
+    spark = digests.sparkSession
+    day = alert_date or spark.sql("select string(current_date())").first()[0]
+    stamped = digests.withColumn("created_at", F.current_timestamp()).withColumn("alert_date", F.lit(day).cast("date"))
     if "url" in outbox_ref:
         append_relational(stamped, outbox_ref)
         written = read_relational(spark, outbox_ref)
@@ -85,9 +98,14 @@ def indicator_alert(spark: SparkSession, readings_ref: dict, rules_ref: dict, ou
         stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alert_date").parquet(
             outbox_ref["path"]
         )
-        written = spark.read.parquet(outbox_ref["path"])
-    this_day = stamped.select("alert_date").limit(1)
-    return written.join(this_day, "alert_date", "left_semi").drop("created_at", "alert_date")
+        written = read_written(spark, outbox_ref["path"], stamped.schema)
+    return written.where(F.col("alert_date") == F.lit(day).cast("date")).drop("created_at", "alert_date")
+
+
+def run_indicator_digest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recent readings of every ruled indicator, breaching or not, as outbox rows."""
+    digests = I.all_digests(read_table(spark, tables_dir, "kri_readings"), read_table(spark, tables_dir, "kri_rules"), 10)
+    return write_outbox(digests, {"path": f"{run_folder(spark, 'indicator_digest_all')}/outbox"})
 
 
 def run_indicator_alert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barrelcast.operators import fx as FX
+from barrelcast.operators.broker import FX_TOPIC
 from barrelcast.session import run_folder
 from barrelcast.sinks import upsert_log
-from barrelcast.sinks.files import read_day_partitioned_json
-from barrelcast.sinks.relational import read_relational
+from barrelcast.sinks.files import read_day_partitioned_json, read_written
 from barrelcast.sources.broker import table_stream
 from barrelcast.streaming import ingest, running
 
@@ -57,7 +58,7 @@ def run_tick_stream_daily_stats(spark: SparkSession, tables_dir: str) -> DataFra
     base = run_folder(spark, "tick_daily_stream")
     state = running.daily_tick_state(table_stream(spark, tables_dir))
     _await([running.start_update_stream(state, f"{base}/daily", f"{base}/checkpoint", RUN_ONCE)])
-    return upsert_log.current_rows(spark, f"{base}/daily", ["day"]).select(
+    return upsert_log.current_rows(spark, f"{base}/daily", ["day"], state.schema).select(
         "day", "n_ticks", "min_price", "max_price", "avg_price", "open_price", "close_price"
     )
 
@@ -71,8 +72,8 @@ def run_fx_latest_mid_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         running.start_update_stream(latest, f"{base}/latest", f"{base}/checkpoint_latest", RUN_ONCE),
         running.start_update_stream(counts, f"{base}/counts", f"{base}/checkpoint_counts", RUN_ONCE),
     ])
-    current = upsert_log.current_rows(spark, f"{base}/latest", ["currency"])
-    n = upsert_log.current_rows(spark, f"{base}/counts", ["currency"])
+    current = upsert_log.current_rows(spark, f"{base}/latest", ["currency"], latest.schema)
+    n = upsert_log.current_rows(spark, f"{base}/counts", ["currency"], counts.schema)
     return current.join(n, "currency").select("currency", "observed_at", "mid", "n_snapshots")
 
 
@@ -100,14 +101,22 @@ def fx_load_writer(table_ref: dict, quarantine: str):
     return write
 
 
+def load_fx_rates(messages: DataFrame, table_ref: dict, quarantine: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Load the FX quotes of any stream of broker messages into the mid-rate table.
+
+    Other topics are left out at the source. A restart from ``checkpoint`` goes on where it ended.
+    """
+    quotes = messages.where(F.col("topic") == FX_TOPIC)
+    return (
+        quotes.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(fx_load_writer(table_ref, quarantine))
+        .trigger(**trigger).start()
+    )
+
+
 def run_fx_rate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_folder(spark, "fx_rate_load")
-    table = {"path": f"{base}/midrates"}
-    stream = table_stream(spark, tables_dir)
-    query = (
-        stream.writeStream.option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(fx_load_writer(table, f"{base}/quarantine"))
-        .trigger(**RUN_ONCE).start()
-    )
-    query.awaitTermination()
-    return read_relational(spark, table).select("timestamp", "midrate", "curr")
+    table = f"{base}/midrates"
+    _await([load_fx_rates(table_stream(spark, tables_dir), {"path": table}, f"{base}/quarantine", f"{base}/checkpoint", RUN_ONCE)])
+    loaded = read_written(spark, table, "timestamp timestamp, midrate double, curr string")
+    return loaded.select("timestamp", "midrate", "curr")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,14 +12,27 @@ JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DAY_PARTITIONS = ["year", "month", "day"]
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A Parquet table that a job wrote; with a ``schema``, no rows if nothing has been written."""
+    if schema is None:
+        return spark.read.parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_single_csv(df: DataFrame, path: str, num_files: int = 1) -> None:
     """Overwrite ``path`` with ``num_files`` CSV part files that carry a header.
 
     Values are written as they are: the CSV writer would otherwise trim surrounding
-    spaces. ``num_files=1`` is meant for small, aggregated reports.
+    spaces. ``num_files=1`` is meant for small, aggregated reports; their rows are gathered
+    after the aggregation, which itself stays spread out.
     """
     (
-        df.coalesce(num_files).write.mode("overwrite")
+        df.repartition(num_files).write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
