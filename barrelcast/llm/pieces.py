@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -19,7 +22,8 @@ LONGEST_REMEMBERED = 64
 #: Pairs of pieces that a worker remembers before it starts afresh.
 REMEMBERED_PAIRS = 300_000
 
-_WITH_SPACES = re.compile(r" *[^ ]+| +")
+#: Parts of a text that encode alike wherever they stand: letters or other characters, and the spaces before them.
+_PARTS = re.compile(r" *(?:[^\W\d_²]+|(?:[^ \w]|[\d_²])+)| +")
 
 
 class PieceModel:
@@ -51,10 +55,10 @@ class PieceModel:
             lengths.setdefault(piece[-2:], set()).add(len(piece))
         #: Lengths, longest first, of the pieces of at least two characters that end with these two.
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items() if len(end) == 2}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            raise ValueError("pieces that span words aren't supported")
+        if not all(_PARTS.fullmatch(piece.replace(SPACE, " ")) for piece in self.ids):
+            raise ValueError("pieces that span words, or join letters with other characters, aren't supported")
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words = Remembered(lambda words: map(self._ids, words))
+        self.words = Remembered(self._ids)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text: the best-scored neighbours are joined, the first of equals, until none can be."""
@@ -73,30 +77,35 @@ class PieceModel:
         self.pairs[before, piece] = found = self.merged(before + piece) == ([before, piece] if before else [piece])
         return found
 
-    def stream(self, text: str) -> Iterator[str]:
-        """Pieces of a text of any length, as soon as they are final."""
-        last = [""]  # the last piece of the text up to each position since the final boundary
-        final, pairs, ids, none = 0, self.pairs, self.ids, ()
-        for end in range(1, len(text) + 1):
-            for length in self.lengths.get(text[end - 2 : end], none):
-                if end - length >= final and (piece := text[end - length : end]) in ids:
-                    before = last[end - length - final]
+    def _search(self, text: str, last: list[str], final: int, end: int) -> None:
+        """Go on to ``end``: ``last`` gets the last piece of the text up to each position after ``final``."""
+        pairs, ids, lengths, none = self.pairs, self.ids, self.lengths, ()
+        for at in range(final + len(last), end + 1):
+            for length in lengths.get(text[at - 2 : at], none):
+                if at - length >= final and (piece := text[at - length : at]) in ids:
+                    before = last[at - length - final]
                     if (stays := pairs.get((before, piece))) is None:
                         stays = self._stays(before, piece)
                     if stays:
                         break
             else:
-                piece = text[end - 1]
+                piece = text[at - 1]
             last.append(piece)
-            if end - final > 8 * self.longest:
-                reachable = set(range(end - self.longest + 1, end + 1))
-                while len(reachable) > 1:
-                    newest = max(reachable)
-                    reachable.remove(newest)
-                    reachable.add(max(final, newest - len(last[newest - final])))
-                if (boundary := reachable.pop()) > final:
-                    yield from self._path(last[: boundary - final + 1])
-                    last, final = last[boundary - final :], boundary
+
+    def stream(self, text: str) -> Iterator[str]:
+        """Pieces of a text of any length, as soon as they are final."""
+        last, final, end = [""], 0, 0
+        while end < len(text):
+            end = min(end + 8 * self.longest, len(text))
+            self._search(text, last, final, end)
+            reachable = set(range(max(final, end - self.longest + 1), end + 1))
+            while len(reachable) > 1:
+                newest = max(reachable)
+                reachable.remove(newest)
+                reachable.add(max(final, newest - len(last[newest - final])))
+            if (boundary := reachable.pop()) > final:
+                yield from self._path(last[: boundary - final + 1])
+                last, final = last[boundary - final :], boundary
         yield from self._path(last)
 
     @staticmethod
@@ -107,29 +116,37 @@ class PieceModel:
             end -= len(last[end])
         return pieces[::-1]
 
-    def _ids(self, word: str) -> bytes:
-        """Ids of a word without the space that begins it; further spaces before it are part of it."""
-        found: list[int] = []
-        for piece in self.stream(SPACE + word.replace(" ", SPACE)):
-            if piece in self.ids:
-                found.append(self.ids[piece])
-            else:
-                found += [self.bytes.get(byte, self.unknown) for byte in piece.encode()]
-        return np.array(found, "<i4").tobytes()
+    def _packed(self, pieces: list[str]) -> bytes:
+        """Ids of pieces; a character that is none is written as its bytes."""
+        try:
+            return array("i", map(self.ids.__getitem__, pieces)).tobytes()
+        except KeyError:
+            spelt = ([self.ids[p]] if p in self.ids else [self.bytes.get(b, self.unknown) for b in p.encode()] for p in pieces)
+            return array("i", chain.from_iterable(spelt)).tobytes()
+
+    def _ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of parts of texts, with the spaces before them.
+
+        Back pointers depend on nothing that follows them, so a word takes over those of the
+        beginning that it shares with the word before it in the alphabet.
+        """
+        found, done, last = {}, "", [""]
+        for word in sorted(words):
+            text = word.replace(" ", SPACE)
+            if len(word) > LONGEST_REMEMBERED:
+                found[word] = self._packed(list(self.stream(text)))
+                continue
+            del last[len(commonprefix((done, text))) + 1 :]
+            self._search(text, last, 0, len(text))
+            found[word], done = self._packed(self._path(last)), text
+        return map(found.__getitem__, words)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text. A space begins a word, and no piece spans two words."""
-        cut = []
-        for text in texts:
-            text = text.replace(SPACE, " ")
-            if not text:
-                cut.append([])
-            elif "  " in text or text[0] == " " or text[-1] == " ":
-                cut.append([w[1:] for w in _WITH_SPACES.findall(" " + text)])
-            else:
-                cut.append(text.split(" "))
+        """Ids of each text; a space is put before a text, and no piece spans two parts."""
+        cut = [_PARTS.findall(" " + text.replace(SPACE, " ")) if text else [] for text in texts]
         distinct = set().union(*cut)
-        long = {word: self._ids(word) for word in distinct if len(word) > LONGEST_REMEMBERED}
+        long = [word for word in distinct if len(word) > LONGEST_REMEMBERED]
+        long = dict(zip(long, self._ids(long), strict=True))
         ids = self.words.learn(distinct.difference(long))
         return [
             np.frombuffer(b"".join([long[w] if w in long else ids(w) for w in words] if long else map(ids, words)), "<i4")
