@@ -14,7 +14,7 @@ from barrelcast.llm.near_documents import near_duplicate_groups
 from barrelcast.llm.near_vectors import near_vector_groups
 from barrelcast.llm.nearest import is_finite, nearest
 from barrelcast.llm.packing import pack
-from barrelcast.llm.pieces import decode_pieces, encode_pieces
+from barrelcast.llm.pieces import encode_pieces
 from barrelcast.llm.shipping import share_code
 from barrelcast.llm.staging import staged
 from barrelcast.llm.token_counts import count_tokens
@@ -89,8 +89,8 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
     model = tokenizer_path("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(_table(spark, tables_dir, "documents"), model), model)
-    return decoded.selectExpr("doc_id", "cast(size(ids) as bigint) n_ids", "ids", "decoded = coalesce(text, '') round_trip")
+    encoded = encode_pieces(_table(spark, tables_dir, "documents"), model)
+    return encoded.selectExpr("doc_id", "cast(size(ids) as bigint) n_ids", "ids", "round_trip")
 
 
 def run_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

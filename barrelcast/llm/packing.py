@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from barrelcast.llm.word_cache import Remembered, Units, load
 
 #: Rests of documents that are packed together; a task holds their ids (4 bytes each) meanwhile.
-PACKED_TOGETHER = 20_000
+PACKED_TOGETHER = 10_000
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, `offset` bigint"
@@ -125,14 +125,15 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id: int = 0
         encode, sequence = _encoders[definition.value], count(TaskContext.get().partitionId() << 40)
         rests: list[tuple] = []
 
-        def packed() -> pd.DataFrame:
+        def packed() -> Iterator[pd.DataFrame]:
             places = best_fit_decreasing([r[2] for r in rests], size)
             first = next(sequence)
             for _ in range(max((w for w, _ in places), default=0)):
                 next(sequence)
             rows = [(*rest, first + window, offset) for rest, (window, offset) in zip(rests, places, strict=True)]
             rests.clear()
-            return pd.DataFrame(rows, columns=columns)
+            for k in range(0, len(rows), 1000):
+                yield pd.DataFrame(rows[k : k + 1000], columns=columns)
 
         for batch in batches:
             for begin in range(0, len(batch), 500):
@@ -147,9 +148,9 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id: int = 0
                         rests.append((doc_id, cut, tokens - cut, ids[4 * cut :], tokens))
                 yield pd.DataFrame(full, columns=columns)
                 if len(rests) >= PACKED_TOGETHER:
-                    yield packed()
+                    yield from packed()
         if rests:
-            yield packed()
+            yield from packed()
 
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     return docs.select("doc_id", "text").mapInPandas(run, PIECES)

@@ -168,20 +168,25 @@ def _model(definition: bytes) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """Adds ``ids`` (array of int), the pieces of ``text``, to documents; their other columns stay.
+    """Adds ``ids`` (array of int), the pieces of ``text``, and ``round_trip`` to documents.
 
-    A column of that name is replaced. Null and empty texts have no ids; an empty table gives no rows.
+    ``round_trip`` tells whether decoding the ids gives the text back; it is checked where the ids
+    are made, so no text travels twice. Other columns stay; those of these two names are replaced.
+    Null and empty texts have no ids; an empty table gives no rows.
     """
     with open(model_file, "rb") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = _model(definition.value)
         for texts in batches:
             texts = texts.fillna("").tolist()
-            yield pd.Series([ids for k in range(0, len(texts), 500) for ids in model.encode(texts[k : k + 500])], dtype=object)
+            ids = [found for k in range(0, len(texts), 500) for found in model.encode(texts[k : k + 500])]
+            same = [model.decode(found.tolist()) == text for found, text in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
 
-    return docs.withColumn("ids", F.pandas_udf(run, "array<int>")(F.col("text")))
+    encoded = F.pandas_udf(run, "ids array<int>, round_trip boolean")(F.col("text"))
+    return docs.drop("ids", "round_trip").withColumn("__encoded", encoded).select("*", "__encoded.*").drop("__encoded")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

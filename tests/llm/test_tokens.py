@@ -80,6 +80,7 @@ def test_pieces_equal_the_library_and_decode(documents, texts, tokenizers):
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode(text), text
         assert row.decoded == text.replace("▁", " ")
+        assert row.round_trip == ("▁" not in text)
     assert encode_pieces(documents([]), path).count() == 0
 
 
