@@ -24,35 +24,38 @@ FX_FIELDS = [FX_CURRENCY, FX_UNITS, FX_SELL, FX_BUY, FX_MID, FX_DATE]
 TICK_FIELDS = ["timestamp", "price"]
 
 
-def _schema(fields: list[str]) -> str:
-    return ", ".join(f"`{name}` STRING" for name in fields)
-
-
 def payload_text(value: Column) -> Column:
     """Kafka value bytes as UTF-8 text."""
     return value.cast("string")
 
 
+def _json_value(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, as a variant; null if it holds anything besides or has errors.
+
+    The parser stops after the first value. As an array's first item, followed by a mark, the
+    text must end where its value ends. Repeated keys in an object count as errors.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+
+
 def unwrap(text: Column) -> tuple[Column, Column]:
-    """Returns ``(json_text, encoding)``.
+    """Returns ``(object, encoding)``, the object as a variant.
 
     ``encoding`` is ``plain`` for a JSON object, ``double`` for a JSON string whose
     text is an object, and ``invalid`` otherwise.
     """
     quoted = F.coalesce(text.rlike(r'^\s*"'), F.lit(False))
-    inner = F.when(quoted, F.get_json_object(text, "$")).otherwise(text)
-    is_object = F.json_object_keys(inner).isNotNull()
-    encoding = (
-        F.when(is_object & quoted, F.lit("double"))
-        .when(is_object, F.lit("plain"))
-        .otherwise(F.lit("invalid"))
-    )
-    return F.when(is_object, inner), encoding
+    inner = F.when(quoted, F.try_variant_get(_json_value(text), "$", "string")).otherwise(text)
+    found = F.when(inner.rlike(r"^\s*\{"), _json_value(inner))
+    encoding = F.when(found.isNull(), F.lit("invalid")).when(quoted, F.lit("double")).otherwise(F.lit("plain"))
+    return found, encoding
 
 
-def json_fields(json_text: Column, fields: list[str]) -> Column:
-    """Struct of the named fields as text; numbers keep their JSON spelling."""
-    return F.from_json(json_text, _schema(fields))
+def json_fields(found: Column, fields: list[str]) -> Column:
+    """Struct of an object's named fields as text; decimal numbers keep all their digits."""
+    return F.struct(*[F.try_variant_get(found, f'$["{name}"]', "string").alias(name) for name in fields])
 
 
 def evaluate_once(df: DataFrame, keep: list[str], exprs: dict[str, Column]) -> DataFrame:
@@ -80,22 +83,6 @@ def tick_reject_reason(obj: Column, ts_text: Column, p_text: Column, ts: Column,
     )
 
 
-def decode_tick(value: Column) -> Column:
-    """Struct ``(encoding, event_time, price, reason, raw_text)`` of a tick message, as one expression."""
-    text = payload_text(value)
-    obj, encoding = unwrap(text)
-    fields = json_fields(obj, TICK_FIELDS)
-    typed = typed_tick_fields(fields["timestamp"], fields["price"])
-    reason = tick_reject_reason(obj, fields["timestamp"], fields["price"], typed["event_time"], typed["price"])
-    return F.struct(
-        encoding.alias("encoding"),
-        typed["event_time"].alias("event_time"),
-        typed["price"].alias("price"),
-        reason.alias("reason"),
-        text.alias("raw_text"),
-    )
-
-
 def typed_fx_fields(fields: Column) -> dict[str, Column]:
     """Typed quote fields from the struct of field texts; ``complete`` needs currency, mid, time."""
     currency = strip_ws(fields[FX_CURRENCY])
@@ -113,14 +100,6 @@ def typed_fx_fields(fields: Column) -> dict[str, Column]:
     }
 
 
-def decode_fx_quote(value: Column) -> Column:
-    """Struct of typed FX quote fields plus ``complete``, as a single column expression."""
-    text = payload_text(value)
-    obj, encoding = unwrap(text)
-    typed = typed_fx_fields(json_fields(obj, FX_FIELDS))
-    return F.struct(encoding.alias("encoding"), *[c.alias(n) for n, c in typed.items()], text.alias("raw_text"))
-
-
 def encode_json(*cols: Column) -> Column:
     """One JSON object per row, as UTF-8 bytes ready for a message value; null fields are kept as null."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")

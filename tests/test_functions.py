@@ -6,16 +6,24 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from barrelcast.functions import html as H
-from barrelcast.functions import messages as M
 from barrelcast.functions import numbers as N
 from barrelcast.functions import text as T
 from barrelcast.functions import times as TM
+from barrelcast.operators.broker import FX_TOPIC, TICK_TOPIC
+from barrelcast.operators.fx import decoded_quotes
+from barrelcast.operators.ticks import decoded_ticks
 
 
 def one_col(spark, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
 
+def feed(spark, topic, texts):
+    """Broker messages of one topic with these texts."""
+    rows = [(topic, 0, k, None, t.encode() if t else None) for k, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+
+
 def test_volume_casts(spark):
     df = one_col(spark, ["12", "12.75", "-12.75", "x", "3000000000", None, " 7 ", "1,234", "n/a", "-"])
     rows = df.select(N.volume_truncated(F.col("v")), N.volume_whole_only(F.col("v")), N.volume_exact(F.col("v"))).collect()
@@ -51,8 +59,7 @@ def test_tick_decoding_never_raises(spark):
         None,
         '{"Mata Uang": "USD", "Middle Rate": 1.0}',
     ]
-    df = spark.createDataFrame([(v.encode() if v else None,) for v in values], "value binary")
-    rows = df.select(M.decode_tick(F.col("value")).alias("t")).select("t.*").collect()
+    rows = decoded_ticks(feed(spark, TICK_TOPIC, values)).orderBy("offset").collect()
     assert [r.reason for r in rows] == [None, None, None, "not_json", "missing_field", "bad_value", "not_json",
                                         "not_json", "missing_field"]
     assert rows[0].event_time == dt.datetime(2025, 3, 5, 13, 45, 10)
@@ -60,13 +67,21 @@ def test_tick_decoding_never_raises(spark):
     assert rows[1].price == Decimal("65.4") and rows[1].encoding == "double"
 
 
+def test_only_whole_json_objects_are_messages(spark):
+    # Made-up tick payloads for the test: one right, the others with something that JSON doesn't allow.
+    right = '{"timestamp": "2025-03-05 13:45:10", "price": 12345678901234.5678}'
+    values = [right, right.replace('"', "'"), right + " x", right + "] x", right + ', "end"', right.replace("12345678901234.5678", "NaN"), "[" + right + "]"]
+    rows = decoded_ticks(feed(spark, TICK_TOPIC, values)).orderBy("offset").collect()
+    assert [r.reason for r in rows] == [None] + ["not_json"] * 6
+    assert rows[0].price == Decimal("12345678901234.5678")
+
+
 def test_fx_quote_decoding(spark):
     # Made-up FX quote messages for the test.
     plain = '{"Mata Uang":" USD ","Nilai":"1","Kurs Jual":14400.5,"Kurs Beli":14200.0,"Middle Rate":14300.25,"Tanggal":"2021-12-23 01:02:03"}'
     double = '"' + plain.replace('"', '\\"') + '"'
     no_mid = '{"Mata Uang":"EUR","Nilai":"1","Kurs Jual":1,"Kurs Beli":null,"Tanggal":"2021-12-23 01:02:03"}'
-    df = spark.createDataFrame([(v.encode(),) for v in [plain, double, no_mid, "[1,2]"]], "value binary")
-    rows = df.select(M.decode_fx_quote(F.col("value")).alias("q")).select("q.*").collect()
+    rows = decoded_quotes(feed(spark, FX_TOPIC, [plain, double, no_mid, "[1,2]"])).orderBy("offset").collect()
     assert [r.encoding for r in rows] == ["plain", "double", "plain", "invalid"]
     assert rows[0].currency == "USD" and rows[1].mid == 14300.25 and rows[1].units == Decimal("1")
     assert [r.complete for r in rows] == [True, True, False, False]
