@@ -53,6 +53,23 @@ def unwrap(text: Column) -> tuple[Column, Column]:
     return found, encoding
 
 
+def object_text(text: Column, encoding: Column) -> Column:
+    """The text of the object that ``unwrap`` found, as it was written; null for ``invalid`` text."""
+    inner = F.try_variant_get(_json_value(text), "$", "string")
+    return F.when(encoding == "double", inner).when(encoding == "plain", text)
+
+
+def has_field(found: Column, name: str) -> Column:
+    """Whether an object has a field of exactly this name; a field that holds JSON null counts."""
+    return F.try_variant_get(found, f'$["{name}"]', "variant").isNotNull()
+
+
+def text_field(found: Column, name: str) -> Column:
+    """A field's value if it is JSON text; numbers and other types are null."""
+    value = F.try_variant_get(found, f'$["{name}"]', "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(found, f'$["{name}"]', "string"))
+
+
 def json_fields(found: Column, fields: list[str]) -> Column:
     """Struct of an object's named fields as text; decimal numbers keep all their digits."""
     return F.struct(*[F.try_variant_get(found, f'$["{name}"]', "string").alias(name) for name in fields])

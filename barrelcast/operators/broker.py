@@ -1,10 +1,12 @@
-"""Monitoring of the message-broker feed itself: per-partition profile and offset gaps."""
+"""The message-broker feed itself: per-partition profile, offset gaps and the types of its records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barrelcast.functions import messages as M
+
 # Topic names of the feed: crude price ticks, FX quotes, policy-rate records.
 TICK_TOPIC = "feed.crude.ticks"
 FX_TOPIC = "feed.fx.quotes"
@@ -54,3 +56,33 @@ def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
         (F.col("b") - 1).alias("gap_end"),
         (F.col("b") - F.col("a") - 1).alias("n_missing"),
     )
+
+
+def typed_records(messages: DataFrame) -> DataFrame:
+    """Every message with the type of record that its own fields show, whatever its topic (batch or stream).
+
+    ``content`` is the decoded object's text, or the raw text of a message of ``unknown`` type.
+    ``misrouted`` marks records of a known type on another type's topic.
+    """
+    base = messages.select("topic", "partition", "offset", M.payload_text(F.col("value")).alias("raw_text"))
+    keep = ["topic", "partition", "offset", "raw_text"]
+    found, encoding = M.unwrap(F.col("raw_text"))
+    parsed = M.evaluate_once(base, keep, {"found": found, "encoding": encoding})
+
+    def has(name: str):
+        return M.has_field(F.col("found"), name)
+
+    record_type = (
+        F.when(has(M.FX_CURRENCY), "fx_quote")
+        .when(has(M.FX_DATE), "policy_record")
+        .when(has("timestamp") | has("price"), "tick")
+        .otherwise("unknown")
+    )
+    content = F.coalesce(F.when(record_type != "unknown", M.object_text(F.col("raw_text"), F.col("encoding"))), "raw_text")
+    typed = M.evaluate_once(parsed, keep[:3], {"record_type": record_type, "content": content})
+    own_topic = (
+        F.when(F.col("record_type") == "fx_quote", FX_TOPIC)
+        .when(F.col("record_type") == "policy_record", POLICY_TOPIC)
+        .when(F.col("record_type") == "tick", TICK_TOPIC)
+    )
+    return typed.withColumn("misrouted", F.coalesce(F.col("topic") != own_topic, F.lit(False)))

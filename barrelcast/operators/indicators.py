@@ -137,6 +137,18 @@ def alert_digests(readings: DataFrame, rules: DataFrame, n: int = 10) -> DataFra
     )
 
 
+def alert_mails(readings: DataFrame, rules: DataFrame, report_date: str, n: int = 10) -> DataFrame:
+    """One complete HTML message per breaching indicator, dated ``report_date`` (yyyy-MM-dd)."""
+    dated = TM.render_report_time(F.lit(report_date).cast("date"))
+    body = F.concat(
+        F.lit('<!DOCTYPE html><html lang="en"><head><meta charset="utf-8"><title>Risk indicator alert</title></head><body>'),
+        F.lit("<p>Dear colleagues,</p><p>The latest reading of this indicator breaches its threshold: "),
+        html_escape(F.col("kri_id")), F.lit("</p>"), F.col("digest"),
+        F.lit("<p>This is the updated data on "), dated, F.lit("</p><p>Kind regards</p></body></html>"),
+    )
+    return alert_digests(readings, rules, n).select("kri_id", dated.alias("report_date"), "n_rows", body.alias("body"))
+
+
 def all_digests(readings: DataFrame, rules: DataFrame, n: int = 10) -> DataFrame:
     return recent_digests(readings, rules, n).select(
         "kri_id", "latest_reading_id", "latest_timestamp", "latest_volume", "breach", "n_rows", "digest"

@@ -7,7 +7,7 @@ they come from the landed-file table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelcast.functions import numbers as N
@@ -146,17 +146,19 @@ def province_share(rows: DataFrame) -> DataFrame:
     return totals.select("province", "total_volume", share.alias("share"))
 
 
-def rejected_rows(rows: DataFrame) -> DataFrame:
-    """Rows failing validation with the first reason: time, then volume, then site."""
-    ts_ok = TM.report_timestamp(F.col("timestamp")).isNotNull()
-    vol_ok = N.is_plain_decimal(F.col("volume"))
-    reason = (
-        F.when(~ts_ok, F.lit("bad_timestamp"))
-        .when(~vol_ok, F.lit("bad_volume"))
+def reject_reason() -> Column:
+    """The first check that a row fails: time, then volume, then site; null for a valid row."""
+    return (
+        F.when(TM.report_timestamp(F.col("timestamp")).isNull(), F.lit("bad_timestamp"))
+        .when(~N.is_plain_decimal(F.col("volume")), F.lit("bad_volume"))
         .when(F.col("province").isNull() | F.col("city").isNull(), F.lit("missing_site"))
     )
+
+
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """Rows failing validation, with the first reason."""
     return rows.select(
-        "file_name", "line_no", reason.alias("reason"),
+        "file_name", "line_no", reject_reason().alias("reason"),
         F.col("timestamp").alias("timestamp_text"), F.col("volume").alias("volume_text"),
     ).where(F.col("reason").isNotNull())
 

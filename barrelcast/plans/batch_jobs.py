@@ -77,7 +77,8 @@ def indicator_alert(spark: SparkSession, readings_ref: dict, rules_ref: dict, ou
 
     Readings and rules come from relational tables; no SQL text is built from data. A
     Parquet outbox is partitioned by alert date and the day's partition is replaced, so
-    rerunning the day's alert does not duplicate it; a JDBC outbox is appended to.
+    rerunning the day's alert does not duplicate it; a JDBC outbox, which must exist, gets the
+    indicators that it lacks for the day.
     """
     digests = I.alert_digests(read_relational(spark, readings_ref), read_relational(spark, rules_ref), n)
     return write_outbox(digests, outbox_ref, alert_date)
@@ -92,7 +93,8 @@ def write_outbox(digests: DataFrame, outbox_ref: dict, alert_date: str | None =
     day = alert_date or spark.sql("select string(current_date())").first()[0]
     stamped = digests.withColumn("created_at", F.current_timestamp()).withColumn("alert_date", F.lit(day).cast("date"))
     if "url" in outbox_ref:
-        append_relational(stamped, outbox_ref)
+        sent = read_relational(spark, outbox_ref).where(F.col("alert_date") == F.lit(day).cast("date")).select("kri_id")
+        append_relational(stamped.join(sent, "kri_id", "left_anti"), outbox_ref)
         written = read_relational(spark, outbox_ref)
     else:
         stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alert_date").parquet(
@@ -118,6 +120,13 @@ def run_indicator_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_indicator_alert_mail(spark: SparkSession, tables_dir: str, report_date: str = "2025-12-31") -> DataFrame:
+    """The alert messages of a report date, in an outbox from which a mail sender takes them."""
+    readings, rules = read_table(spark, tables_dir, "kri_readings"), read_table(spark, tables_dir, "kri_rules")
+    outbox = {"path": f"{run_folder(spark, 'indicator_alert_mail')}/outbox"}
+    return write_outbox(I.alert_mails(readings, rules, report_date), outbox, report_date)
+
+
 def daily_load_report(midrates: DataFrame, readings: DataFrame) -> DataFrame:
     """Per UTC day and source table: rows, distinct keys and the time range they cover.
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelcast.operators import fx as FX
-from barrelcast.operators.broker import FX_TOPIC
+from barrelcast.operators import policy as PO
+from barrelcast.operators.broker import FX_TOPIC, typed_records
 from barrelcast.session import run_folder
 from barrelcast.sinks import upsert_log
-from barrelcast.sinks.files import read_day_partitioned_json, read_written
+from barrelcast.sinks.files import read_day_partitioned_json, read_written, stream_rows_to_parquet
 from barrelcast.sources.broker import table_stream
 from barrelcast.streaming import ingest, running
 
@@ -120,3 +121,55 @@ def run_fx_rate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     _await([load_fx_rates(table_stream(spark, tables_dir), {"path": table}, f"{base}/quarantine", f"{base}/checkpoint", RUN_ONCE)])
     loaded = read_written(spark, table, "timestamp timestamp, midrate double, curr string")
     return loaded.select("timestamp", "midrate", "curr")
+
+
+def load_policy_rates(messages: DataFrame, table: str, quarantine: str, checkpoint: str, trigger: dict) -> list[StreamingQuery]:
+    """Keep a table of policy rates by decision date from any stream of broker messages.
+
+    A date's rate is that of the message with the latest broker time, in whatever order they
+    arrive; the checkpoint holds the counts, so a restart counts no message twice. Messages
+    without a readable date and rate go to ``quarantine`` with their raw text.
+    """
+    unreadable = PO.decoded_policy_messages(messages).where(~F.col("complete")).select(
+        "partition", "offset", "broker_time", "raw_text"
+    )
+    return [
+        running.start_update_stream(running.policy_rate_state(messages), table, f"{checkpoint}/table", trigger),
+        stream_rows_to_parquet(unreadable, quarantine, f"{checkpoint}/quarantine", trigger),
+    ]
+
+
+def run_policy_rate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = run_folder(spark, "policy_rate_load")
+    messages = table_stream(spark, tables_dir)
+    _await(load_policy_rates(messages, f"{base}/rates", f"{base}/quarantine", f"{base}/checkpoint", RUN_ONCE))
+    schema = running.policy_rate_state(messages).schema
+    rates = upsert_log.current_rows(spark, f"{base}/rates", ["decision_date"], schema)
+    return rates.select("decision_date", "rate", "n_messages")
+
+
+def split_records(messages: DataFrame, tables: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Sort the records of a shared feed into a table per type, each a partition of ``tables``.
+
+    Messages of no known type form the ``unknown`` table, with their raw text. The sink's commit
+    log keeps a restart from writing a message twice; read the tables with ``read_records``.
+    """
+    return (
+        typed_records(messages).writeStream.format("parquet").outputMode("append")
+        .partitionBy("record_type")
+        .option("path", tables).option("checkpointLocation", checkpoint)
+        .trigger(**trigger).start()
+    )
+
+
+def read_records(spark: SparkSession, tables: str, record_type: str | None = None) -> DataFrame:
+    """The records of one type, or of all types."""
+    schema = "topic string, partition int, offset bigint, content string, misrouted boolean, record_type string"
+    records = read_written(spark, tables, schema)
+    return records if record_type is None else records.where(F.col("record_type") == record_type)
+
+
+def run_shared_topic_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = run_folder(spark, "shared_topic_split")
+    _await([split_records(table_stream(spark, tables_dir), f"{base}/records", f"{base}/checkpoint", RUN_ONCE)])
+    return read_records(spark, f"{base}/records").select("topic", "partition", "offset", "record_type", "misrouted")

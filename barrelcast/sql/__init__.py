@@ -25,6 +25,9 @@ def _read(name: str) -> str:
 def statement(name: str) -> str:
     """The statement for ``name``, with shared decoding steps (``_*.sql``) spliced in."""
     text = _read(SAME_AS.get(name, name))
+    for whole in ("volume_rejects", "tick_rejects", "fx_message_decode", "fx_page_failures", "policy_rate_extract", "volume_resent_files"):
+        if "{" + whole + "}" in text:
+            text = text.replace("{" + whole + "}", statement(whole))
     if "{fx_page_quote_rows}" in text:
         rows = (
             "SELECT page_id, row_no, currency, CAST(mid AS DOUBLE) AS page_mid, observed_at AS fetched_at FROM ("
@@ -35,7 +38,7 @@ def statement(name: str) -> str:
         text = text.replace("{valid_ticks}", _read("_valid_ticks"))
     if "{fx_quotes}" in text:
         text = text.replace("{fx_quotes}", _read("_fx_quotes"))
-    for part in ("fx_page_quotes", "policy_records", "policy_series", "recent_digests"):
+    for part in ("fx_page_quotes", "policy_records", "policy_series", "policy_messages", "recent_digests"):
         if "{" + part + "}" in text:
             text = text.replace("{" + part + "}", _read("_" + part))
     if "{fx_snapshots}" in text:

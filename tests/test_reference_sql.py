@@ -3,7 +3,7 @@
 import pytest
 
 from barrelcast import sql as reference_sql
-from barrelcast.plans import batch_jobs, broker, indicators, pages, streams, volume
+from barrelcast.plans import batch_jobs, broker, feeds, indicators, pages, streams, volume
 from tests.oracle import compare, duck
 
 JOBS = {
@@ -69,12 +69,17 @@ JOBS = {
     "volume_profile": volume.run_volume_profile,
     "daily_database_job": batch_jobs.run_daily_database_job,
     "fx_page_topic_reconcile": broker.run_fx_page_topic_reconcile,
+    "crude_value_daily": feeds.run_crude_value_daily,
+    "feed_daily_health": feeds.run_feed_daily_health,
+    "policy_rate_load": streams.run_policy_rate_load,
+    "shared_topic_split": streams.run_shared_topic_split,
 }
 
-# Jobs with a column whose layout is left open (the HTML digest); the other columns are compared.
+# Jobs with a column whose layout is left open (HTML text); the other columns are compared.
 PARTIAL = {
     "indicator_digest_all": (indicators.run_all_digests, "digest"),
     "indicator_alert": (batch_jobs.run_indicator_alert, "digest"),
+    "indicator_alert_mail": (batch_jobs.run_indicator_alert_mail, "body"),
 }
 
 # Jobs over landed input files; their comparisons run with the landing steps.
