@@ -20,7 +20,6 @@ ROUNDS, RATE, SHRINK = 200, 0.1, 1e-4
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
-_MARKS = bytes.maketrans(bytes(range(64)) + b"[\\]^_`@{|}~", b" " * 75)
 
 
 def _evidence(suspect: int, seen: int, share: float) -> float:
@@ -87,7 +86,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float]
 
 def score_text(text: str | None, weights: dict[str, float], bias: float) -> tuple[float, list[tuple[int, int, float]]]:
     """The score of a text and its (start, end, score) sentences that hold a weighted word."""
-    if not text or weights.keys().isdisjoint(text.encode().translate(_MARKS).decode().lower().split()):
+    if not text:
         return 0.0, []
     found, harmless = [], 1.0
     for match in _SENTENCE.finditer(text):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barrelcast.llm import warc
 from barrelcast.llm.language import identify_languages, learn_languages
 from barrelcast.llm.licenses import BASE, find_licenses
-from barrelcast.llm.toxicity import learn_toxicity, score_toxicity
+from barrelcast.llm.toxicity import fit, learn_toxicity, score_text, score_toxicity
 from barrelcast.sources.tables import read_table
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -71,6 +71,14 @@ def test_toxicity_is_learnt_from_documents_and_located(spark, documents):
     assert learn_toxicity(documents([]), labels)[0] == {}
 
 
+@pytest.mark.parametrize("text", ["“idiot”", "¡Idiot!", "an idiot…", "«idiot»", "(idiot)"])
+def test_insults_are_found_beside_any_mark(text):
+    """The texts are made up."""
+    names = [a + b for a in "bcdfghklmn" for b in "aeiouvwxyz"]
+    model = fit([f"{name} {'friend' if k % 5 else 'idiot'}" for k, name in enumerate(names)], [int(k % 5 == 0) for k in range(100)])
+    assert score_text(text, *model)[0] >= 0.7 and score_text(text.replace("diot", "dea"), *model)[0] == 0
+
+
 @pytest.mark.parametrize("size", [4 * 2**20, 700])
 def test_archives_give_every_page_back(spark, tmp_path, monkeypatch, size):
     """Made-up pages: noise that doesn't compress, repeats, odd urls, and text that looks like a record."""
