@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from math import exp, log
+from collections.abc import Iterable, Iterator
+from math import exp, log, prod
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -14,13 +15,55 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that a model is fitted on, and the bytes up to which one is used.
 SAMPLE, LONGEST = 5000, 20_000
-#: How much more often than by chance, as a log-likelihood ratio, a word's sentences must lie in toxic documents.
+#: How much more often than by chance, as a log-likelihood ratio, a stem's sentences must lie in toxic documents.
 LEAST_EVIDENCE = 15.0
+#: Characters of a stem, counting the blank that ends a whole word. Only whole words are shorter.
+SHORTEST_STEM, LONGEST_STEM = 3, 12
 ROUNDS, RATE, SHRINK = 200, 0.1, 1e-4
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
+T = TypeVar("T")
+
+
+def _stems(word: str) -> set[str]:
+    """The beginnings of a word; the word itself, if short enough, is the one with a blank at its end."""
+    return {f"{word} "[:n] for n in range(SHORTEST_STEM, min(len(word) + 1, LONGEST_STEM) + 1)} or {f"{word} "}
+
+
+def _weigh(words: Iterable[str], stems: dict[str, T]) -> list[T]:
+    """What ``stems`` holds for each word with one of them; no stem begins with another, so a word has one at most."""
+    return [stems[stem] for word in words for stem in _stems(word) & stems.keys()]
+
+
+def _telling(sentences: dict[frozenset[str], int]) -> list[str]:
+    """Stems whose sentences lie in toxic documents (1) far more often than by chance.
+
+    Of stems that begin with one another, the one with the most evidence stays, or a longer one if
+    the words that only the shorter has tell too little: a rare word is told by what it shares with
+    others, a frequent one by itself.
+    """
+    share = sum(sentences.values()) / max(1, len(sentences))
+    suspect = Counter(stem for words, bad in sentences.items() if bad for stem in set().union(*map(_stems, words)))
+    hopeful = {stem for stem, n in suspect.items() if _evidence(n, n, share) >= LEAST_EVIDENCE}
+    harmless = Counter(
+        stem for words, bad in sentences.items() if not bad for stem in set().union(*map(_stems, words)) & hopeful
+    )
+    evidence = {stem: _evidence(suspect[stem], suspect[stem] + harmless[stem], share) for stem in hopeful}
+    order = sorted((s for s in hopeful if evidence[s] >= LEAST_EVIDENCE), key=lambda s: (-evidence[s], -len(s), s))
+    kept: list[str] = []
+    for stem in order:
+        if any(stem.startswith(k) or k.startswith(stem) for k in kept):
+            continue
+        for longer in order:
+            if longer != stem and longer.startswith(stem):
+                more, less = suspect[stem] - suspect[longer], harmless[stem] - harmless[longer]
+                if not more or _evidence(more, more + less, share) < LEAST_EVIDENCE:
+                    stem = longer
+        kept.append(stem)
+    return kept
+
 
 def _evidence(suspect: int, seen: int, share: float) -> float:
     """Log-likelihood ratio of ``suspect`` out of ``seen`` sentences against the ``share`` of all; 0 if not above it."""
@@ -31,25 +74,21 @@ def _evidence(suspect: int, seen: int, share: float) -> float:
 
 
 def fit(texts: list[str], toxic: list[int]) -> tuple[dict[str, float], float]:
-    """Word weights and a bias so that sentence scores, combined by noisy-or, give the documents' labels.
+    """Weights of stems and a bias so that sentence scores, combined by noisy-or, give the documents' labels.
 
     A document is toxic unless every sentence is harmless. Only the documents' labels are
     known; the gradient of their likelihood reaches each sentence in proportion to its own score.
-    Words get a weight if their sentences, each counted once however often it is copied, lie in
-    toxic documents far more often than by chance.
+    Stems get a weight if their sentences, each counted once however often it is copied, lie in
+    toxic documents far more often than by chance. Each distinct word of a sentence adds its stem's weight.
     """
-    bags = [[frozenset(_WORD.findall(s)) for s in _SENTENCE.findall(text.lower())] for text in texts]
+    bags = [dict.fromkeys(frozenset(_WORD.findall(s.lower())) for s in _SENTENCE.findall(text)) for text in texts]
     sentences = {words: 0 for bag in bags for words in bag}
     sentences |= {words: 1 for bag, bad in zip(bags, toxic, strict=True) if bad for words in bag}
-    share = sum(sentences.values()) / max(1, len(sentences))
-    seen = Counter(w for words in sentences for w in words)
-    suspect = Counter(w for words, bad in sentences.items() if bad for w in words)
-    telling = sorted(w for w, n in suspect.items() if _evidence(n, seen[w], share) >= LEAST_EVIDENCE)
-    vocabulary = {w: k for k, w in enumerate(telling)}
+    vocabulary = {stem: k for k, stem in enumerate(_telling(sentences))}
     word, sentence, document = [], [], []
     for k, bag in enumerate(bags):
         for words in bag:
-            if known := [vocabulary[w] for w in words if w in vocabulary]:
+            if known := _weigh(words, vocabulary):
                 word += known
                 sentence += [len(document)] * len(known)
                 document.append(k)
@@ -67,7 +106,8 @@ def fit(texts: list[str], toxic: list[int]) -> tuple[dict[str, float], float]:
         speed = 0.9 * speed + 0.1 * gradient
         size = 0.99 * size + 0.01 * gradient**2
         weights -= RATE * (speed / (1 - 0.9**turn)) / (np.sqrt(size / (1 - 0.99**turn)) + 1e-8)
-    return {w: float(weights[k]) for w, k in vocabulary.items() if weights[k] > 0}, bias
+        weights = np.maximum(weights, 0)
+    return {stem: float(weights[k]) for stem, k in vocabulary.items() if weights[k] > 0}, bias
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
@@ -85,17 +125,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float]
 
 
 def score_text(text: str | None, weights: dict[str, float], bias: float) -> tuple[float, list[tuple[int, int, float]]]:
-    """The score of a text and its (start, end, score) sentences that hold a weighted word."""
+    """The score of a text and its (start, end, score) sentences that hold a weighted stem.
+
+    A sentence that is repeated makes a text no more toxic than once.
+    """
     if not text:
         return 0.0, []
-    found, harmless = [], 1.0
+    heads = {stem[:SHORTEST_STEM].rstrip() for stem in weights}
+    found, harmless = [], {}
     for match in _SENTENCE.finditer(text):
-        words = set(_WORD.findall(match[0].lower())) & weights.keys()
-        if words:
-            score = 1 / (1 + exp(-bias - sum(weights[w] for w in words)))
-            harmless *= 1 - score
+        words = _WORD.findall(match[0].lower())
+        if known := _weigh({word for word in words if word[:SHORTEST_STEM] in heads}, weights):
+            score = 1 / (1 + exp(-bias - sum(known)))
+            harmless[frozenset(words)] = 1 - score
             found.append((match.start(), match.end(), score))
-    return 1 - harmless, found
+    return 1 - prod(harmless.values()), found
 
 
 def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], float], offending: float = 0.5) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barrelcast.llm import warc
+from barrelcast.llm.jobs import run_toxicity
 from barrelcast.llm.language import identify_languages, learn_languages
 from barrelcast.llm.licenses import BASE, find_licenses
 from barrelcast.llm.toxicity import fit, learn_toxicity, score_text, score_toxicity
@@ -79,6 +80,22 @@ def test_insults_are_found_beside_any_mark(text):
     assert score_text(text, *model)[0] >= 0.7 and score_text(text.replace("diot", "dea"), *model)[0] == 0
 
 
+def test_rare_insults_are_told_by_what_they_share():
+    """The texts are made up; every insult occurs once."""
+    names = [a + b for a in "bcdfghklmn" for b in "aeiouvwxyz"]
+    model = fit([f"{name} {name if k % 5 else 'grumpf' + name}" for k, name in enumerate(names)], [int(k % 5 == 0) for k in range(100)])
+    assert score_text("so Grumpfelig", *model)[0] >= 0.7 and score_text("so grum", *model)[0] == 0
+
+
+def test_toxic_documents_are_found_in_every_language(spark, sf01):
+    """On documents that the model didn't learn from."""
+    truth = read_table(spark, sf01, "labels").join(read_table(spark, sf01, "documents"), "doc_id").where("toxic in (0, 1)")
+    found = run_toxicity(spark, sf01).where("held_out").join(truth.select("doc_id", "lang", "toxic"), "doc_id")
+    rates = found.groupBy("lang", "toxic").agg(F.avg("predicted").alias("rate"), F.sum("predicted").alias("n"), F.count("*").alias("of"))
+    for row in rates.collect():
+        assert row.rate >= 0.5 if row.toxic else row.rate <= 0.01, row
+
+
 @pytest.mark.parametrize("size", [4 * 2**20, 700])
 def test_archives_give_every_page_back(spark, tmp_path, monkeypatch, size):
     """Made-up pages: noise that doesn't compress, repeats, odd urls, and text that looks like a record."""
