@@ -27,6 +27,12 @@ BASE = [
 NOTICES = [
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    *(
+        Notice(f"gpl-{version}", f"under the terms of the {phrase}", phrase)
+        for version in (2, 3)
+        for choice in ("either ", "")
+        for phrase in [f"gnu general public license as published by the free software foundation {choice}version {version} of the license"]
+    ),
     Notice("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl-3", "under the terms of the gnu affero general public license", "gnu affero general public license"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),

@@ -72,6 +72,16 @@ def test_toxicity_is_learnt_from_documents_and_located(spark, documents):
     assert learn_toxicity(documents([]), labels)[0] == {}
 
 
+def test_file_headers_name_their_gpl_version(documents):
+    header = (
+        "# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation{} version {} of the License, or\n# (at your option) any later version."
+    )
+    cases = [(", either", 3), ("; either", 2), (",", 3), (";", 2)]
+    found = find_licenses(documents((k, header.format(*case)) for k, case in enumerate(cases))).collect()
+    assert {row.doc_id: (row.labels, row.score) for row in found} == {k: (f"gpl-{v}", 1.0) for k, (_, v) in enumerate(cases)}
+
+
 @pytest.mark.parametrize("text", ["“idiot”", "¡Idiot!", "an idiot…", "«idiot»", "(idiot)"])
 def test_insults_are_found_beside_any_mark(text):
     """The texts are made up."""
