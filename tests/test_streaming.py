@@ -115,9 +115,9 @@ def test_running_aggregates_restart_without_double_counting(spark, sf0001):
     assert first and run() == first
 
 
-def test_bounded_state_variant_equals_exact_when_lateness_is_within_bound(spark, sf0001):
+def test_daily_ticks_streamed_file_by_file_equal_the_batch(spark, sf0001):
     base = tempfile.mkdtemp(prefix="bounded-")
-    state = running.daily_tick_state(table_stream(spark, sf0001, max_files_per_trigger=1), max_lateness="30 days")
+    state = running.daily_tick_state(table_stream(spark, sf0001, max_files_per_trigger=1))
     running.start_update_stream(state, f"{base}/log", f"{base}/cp", ONCE).awaitTermination()
     streamed = upsert_log.current_rows(spark, f"{base}/log", ["day"])
     batch = TK.daily_stats(TK.distinct_ticks(read_table(spark, sf0001, "broker_messages")))
