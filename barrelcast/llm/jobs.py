@@ -14,6 +14,7 @@ from barrelcast.llm.near_documents import near_duplicate_groups
 from barrelcast.llm.near_vectors import near_vector_groups
 from barrelcast.llm.nearest import is_finite, nearest
 from barrelcast.llm.packing import pack
+from barrelcast.llm.passages import find_passages
 from barrelcast.llm.pieces import encode_pieces
 from barrelcast.llm.shipping import share_code
 from barrelcast.llm.staging import staged
@@ -108,3 +109,13 @@ def run_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.93."""
     return near_vector_groups(_table(spark, tables_dir, "embeddings"))
+
+
+def run_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark item, with a digest of the items' ids."""
+    found = find_passages(_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform(F.filter("matches", lambda m: m["exact"]), lambda m: m["item_id"])))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near",
+    )
