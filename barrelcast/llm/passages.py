@@ -23,8 +23,12 @@ SLACK, LEAST_SHARE = 2, 0.8
 #: Ids that may be broadcast to pick documents out of a scan (8 MB).
 BROADCAST_IDS = 1_000_000
 
-#: Letters, digits and everything beyond ASCII, with A-Z as a-z. No other capital is a letter of its own in lower case.
-_SQL_WORDS = r"regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '([0-9a-z\\x{80}-\\x{10FFFF}]+)', 1)"
+#: Letters, digits and everything beyond ASCII.
+_SQL_WORDS = r"regexp_extract_all({}, '[0-9a-z\\x{{80}}-\\x{{10FFFF}}]+', 0)"
+#: Words with A-Z as a-z, and a quicker form with all letters in lower case. Both have the same number of words, so
+#: the index takes the quicker one: it finds at least what the first would.
+_EXACT_WORDS = _SQL_WORDS.format("translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+_INDEX_WORDS = _SQL_WORDS.format("lower(coalesce(text, ''))")
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Stands at the end of every text in the index, where it tells the text's length. No word is empty.
 _END = ""
@@ -34,7 +38,7 @@ MATCHES = "array<struct<item_id: string, start: bigint, length: bigint, exact: b
 
 def _pieces(items: DataFrame, width: int) -> DataFrame:
     """Items as overlapping pieces: every passage lies in the piece in which it begins."""
-    words = items.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), F.expr(_SQL_WORDS).alias("words"))
+    words = items.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), F.expr(_EXACT_WORDS).alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)), F.lit(PIECE))
     cut = F.transform(starts, lambda start: F.slice("words", start + 1, PIECE + width - 1))
     return words.where(F.size("words") > 0).select("item_id", F.posexplode(cut).alias("piece", "words"))
@@ -42,7 +46,7 @@ def _pieces(items: DataFrame, width: int) -> DataFrame:
 
 def _rare_words(pieces: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The words of each piece that the index must hold: the rarest in the texts of every passage."""
-    placed = pieces.select("item_id", "piece", F.posexplode("words").alias("at", "word"))
+    placed = pieces.select("item_id", "piece", F.posexplode(F.transform("words", F.lower)).alias("at", "word"))
     vocabulary = staged(placed.select("word").distinct(), "vocabulary")
     counts = texts.select(F.explode("words").alias("word")).join(vocabulary, "word").groupBy("word").count()
     known = placed.join(staged(counts, "frequencies"), "word", "left")
@@ -131,7 +135,7 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WIDTH) -> Data
     many documents share and long items stay cheap.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    texts = docs.select("doc_id", F.expr(_SQL_WORDS).alias("words"))
+    texts = docs.select("doc_id", F.expr(_INDEX_WORDS).alias("words"))
     pieces = staged(_pieces(items, width), "pieces")
     rare = staged(_rare_words(pieces, texts, width), "rare")
 

@@ -34,7 +34,7 @@ def test_matches_equal_a_search_at_every_place(spark, documents):
 
     items = [(k, text(rng.randrange(11, 200))) for k in range(12)]
     items += [(20, "Ünder the MIT"), (21, "solo"), (22, ""), (23, None), (24, "a a a a a a a a a a a a"), (25, items[3][1]), (None, "of")]
-    texts = [None, "", "...", "SOLO, solo!", "x ünder THE-mit x", "Ünder the", " ".join(["a"] * 30), items[0][1], text(3000)]
+    texts = [None, "", "...", "SOLO, solo!", "x ünder THE-mit x", "x Ünder İ THE-mit x Ünder the MIT", "Ünder the", " ".join(["a"] * 30), items[0][1], text(3000)]
     for _, item in items[:12]:
         found = item.split()
         start = rng.randrange(len(found) - 10)
