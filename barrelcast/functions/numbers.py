@@ -9,6 +9,7 @@ from barrelcast.functions.text import strip_ws
 
 # Plain decimal text: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+FIVE_DECIMALS = r"^[+-]?[0-9]+(\.[0-9]{1,5}0*)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 # Dot thousands and comma decimals (16.402,50), or plain digits with a comma fraction.
 INDONESIAN_NUMBER = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*(,[0-9]+)?$|^[+-]?[0-9]+(,[0-9]+)?$"
@@ -33,11 +34,9 @@ def volume_whole_only(c: Column) -> Column:
 
 
 def volume_exact(c: Column) -> Column:
-    """The exact value as ``decimal(20,5)``; null for junk or when it does not fit."""
-    text, ok = _plain(c)
-    wide = text.try_cast("decimal(38,10)")
-    # Refuse values that would be rounded away rather than represented.
-    return F.when(ok & (wide == wide.try_cast("decimal(20,5)")), wide.try_cast("decimal(20,5)"))
+    """The exact value as ``decimal(20,5)``; null for junk or when it does not fit, never rounded."""
+    text = strip_ws(c)
+    return F.when(text.rlike(FIVE_DECIMALS), text.try_cast("decimal(20,5)"))
 
 
 def volume_for_totals(c: Column) -> Column:

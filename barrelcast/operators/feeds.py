@@ -25,7 +25,7 @@ def crude_value_daily(rows: DataFrame, messages: DataFrame, midrates: DataFrame,
     totals = (
         V.with_day_and_exact(rows.join(resent, "file_name", "left_anti"))
         .where(F.col("day").isNotNull())
-        .groupBy("day", "province").agg(F.sum("exact").cast("decimal(30,5)").alias("total_volume"))
+        .groupBy("day", "province").agg(V.exact_total())
     )
     prices = TK.valid_ticks(messages).groupBy(F.to_date("event_time").alias("day")).agg(
         F.max(F.struct("event_time", "price")).alias("price")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelcast.functions import messages as M
@@ -135,9 +135,9 @@ def late_arrivals(messages: DataFrame, max_delay_seconds: int = 3600) -> DataFra
     )
 
 
-def legacy_parse(messages: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
-    """The old positional parser: split on commas and colons, keep the hour, price as text."""
-    s = F.regexp_replace(M.payload_text(F.col("value")), '"', "")
+def legacy_fields(text: Column) -> tuple[Column, Column]:
+    """Time and price as the old positional parser took them: split on commas and colons, the hour kept, price as text."""
+    s = F.regexp_replace(text, '"', "")
     event_text = F.get(F.split(F.substring_index(s, ",", 1), ":"), 1)
     price_piece = F.get(F.split(F.get(F.split(s, ", "), 1), ":"), 1)
     price_text = F.trim(F.regexp_replace(price_piece, "}", ""))
@@ -148,8 +148,14 @@ def legacy_parse(messages: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
         F.when(hour_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}$"),
                F.try_to_timestamp(hour_text, F.lit("yyyy-MM-dd'T'HH"))),
     )
+    return legacy_time, price_text
+
+
+def legacy_parse(messages: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
+    """What the old parser made of each message."""
+    time, price = legacy_fields(M.payload_text(F.col("value")))
     return messages.where(F.col("topic") == topic).select(
-        "partition", "offset", legacy_time.alias("legacy_time"), price_text.alias("legacy_price")
+        "partition", "offset", time.alias("legacy_time"), price.alias("legacy_price")
     )
 
 

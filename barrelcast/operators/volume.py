@@ -102,7 +102,16 @@ def volume_preview(rows: DataFrame, n: int = 20) -> DataFrame:
 
 
 def with_day_and_exact(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"day": TM.report_day(F.col("timestamp")), "exact": N.volume_for_totals(F.col("volume"))})
+    return rows.withColumns({
+        "day": TM.report_day(F.col("timestamp")), "exact": N.volume_for_totals(F.col("volume")),
+        "beyond": N.is_plain_decimal(F.col("volume")) & N.volume_for_totals(F.col("volume")).isNull(),
+    })
+
+
+def exact_total() -> Column:
+    """Exact sum of a group of ``with_day_and_exact`` rows; null if it, or one of its volumes, is too large to hold."""
+    total = F.try_sum("exact").try_cast("decimal(30,5)")
+    return F.when(~F.bool_or("beyond"), total).alias("total_volume")
 
 
 def daily_city_volume(rows: DataFrame) -> DataFrame:
@@ -111,7 +120,7 @@ def daily_city_volume(rows: DataFrame) -> DataFrame:
         with_day_and_exact(rows)
         .where(F.col("day").isNotNull())
         .groupBy("day", "city")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("exact").cast("decimal(30,5)").alias("total_volume"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), exact_total())
     )
 
 
@@ -138,9 +147,7 @@ def province_share(rows: DataFrame) -> DataFrame:
     The share's denominator is summed over the per-province rows (one per province),
     never over the raw table a second time.
     """
-    totals = with_day_and_exact(rows).groupBy("province").agg(
-        F.sum("exact").cast("decimal(30,5)").alias("total_volume")
-    )
+    totals = with_day_and_exact(rows).groupBy("province").agg(exact_total())
     grand = F.sum("total_volume").over(Window.partitionBy(F.lit(1)))
     share = F.when(grand != 0, F.col("total_volume").cast("double") / grand.cast("double"))
     return totals.select("province", "total_volume", share.alias("share"))

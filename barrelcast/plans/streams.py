@@ -17,7 +17,8 @@ from barrelcast.operators import policy as PO
 from barrelcast.operators.broker import FX_TOPIC, typed_records
 from barrelcast.session import run_folder
 from barrelcast.sinks import upsert_log
-from barrelcast.sinks.files import read_day_partitioned_json, read_written, stream_rows_to_parquet
+from barrelcast.sinks.compaction import compact_store, read_compacted
+from barrelcast.sinks.files import read_written, stream_rows_to_parquet
 from barrelcast.sources.broker import table_stream
 from barrelcast.streaming import ingest, running
 
@@ -38,7 +39,8 @@ def price_store(spark: SparkSession, tables_dir: str) -> str:
 
 
 def read_price_store(spark: SparkSession, store: str) -> DataFrame:
-    return read_day_partitioned_json(spark, store, ingest.PRICE_STORE_SCHEMA)
+    """The stored ticks, whether or not the store was compacted."""
+    return read_compacted(spark, store, ingest.PRICE_STORE_SCHEMA)
 
 
 def read_price_month(spark: SparkSession, store: str, year: int, month: int) -> DataFrame:
@@ -55,6 +57,11 @@ def run_tick_month_slice(spark: SparkSession, tables_dir: str, year: int = 2025,
     return read_price_month(spark, price_store(spark, tables_dir), year, month)
 
 
+def run_price_store_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the tick topic, then merge the store's small files; a row per stored day."""
+    return compact_store(spark, price_store(spark, tables_dir), ingest.PRICE_STORE_SCHEMA)
+
+
 def run_tick_stream_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_folder(spark, "tick_daily_stream")
     state = running.daily_tick_state(table_stream(spark, tables_dir))

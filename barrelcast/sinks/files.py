@@ -54,6 +54,14 @@ def write_day_partitioned_json(df: DataFrame, path: str, max_records_per_file: i
     )
 
 
+def write_whole_days(df: DataFrame, path: str) -> None:
+    """Write a new day-partitioned store with as few files a day as its size needs.
+
+    A day's rows meet in one task; days of more than Spark's advised partition size are split.
+    """
+    df.hint("rebalance", *DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS).option("timestampFormat", JSON_TIME_FORMAT).json(path)
+
+
 def stream_day_partitioned_json(
     df: DataFrame, path: str, checkpoint: str, trigger: dict, max_records_per_file: int = 200
 ) -> StreamingQuery:

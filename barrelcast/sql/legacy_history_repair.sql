@@ -1,0 +1,17 @@
+WITH volumes AS (
+  SELECT CAST(CASE
+      WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_STRPTIME(timestamp, '%Y-%m-%d')
+      WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_STRPTIME(timestamp, '%Y-%m-%d %H:%M:%S')
+    END AS DATE) AS day, exact IS NOT NULL AND whole_only IS NULL AS restored
+  FROM volume_rows JOIN ({volume_cast_modes}) USING (file_name, line_no)
+), ticks AS ({valid_ticks}
+  SELECT "partition", "offset", event_time, price FROM v WHERE event_time IS NOT NULL AND price IS NOT NULL
+), prices AS (
+  SELECT CAST(event_time AS DATE) AS day,
+    legacy_time IS DISTINCT FROM event_time
+      OR NOT COALESCE(regexp_full_match(trim(legacy_price), '[+-]?[0-9]+(\.[0-9]+)?') AND TRY_CAST(trim(legacy_price) AS DECIMAL(38,10)) = price, FALSE) AS restored
+  FROM ticks JOIN ({tick_legacy_parse}) USING ("partition", "offset")
+)
+SELECT 'volume' AS store, day, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE restored) AS n_restored FROM volumes GROUP BY day
+UNION ALL
+SELECT 'price', day, COUNT(*), COUNT(*) FILTER (WHERE restored) FROM prices GROUP BY day
