@@ -5,6 +5,8 @@ Decoding never raises: text that is not a JSON object yields null fields and a f
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,34 +31,45 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _json_value(text: Column) -> Column:
     """The one JSON value that ``text`` holds, as a variant; null if it holds anything besides or has errors.
 
-    The parser stops after the first value. As an array's first item, followed by a mark, the
-    text must end where its value ends. Repeated keys in an object count as errors.
+    The parser stops after the first value. As an array's first item, followed by a number that depends
+    on the text and ends the array, the text must end where its value ends.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    whole = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def value(items: Column) -> Column:
+        whole = (F.try_variant_get(items, "$[1]", "bigint") == mark) & F.try_variant_get(items, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
 
+    return _with(framed, value)
 
-def unwrap(text: Column) -> tuple[Column, Column]:
-    """Returns ``(object, encoding)``, the object as a variant.
+
+def unwrap(text: Column) -> Column:
+    """A struct of the object that a message holds: ``found`` (a variant), ``encoding`` and ``content`` (its text).
 
     ``encoding`` is ``plain`` for a JSON object, ``double`` for a JSON string whose
-    text is an object, and ``invalid`` otherwise.
+    text is an object, and ``invalid`` otherwise, when the others are null.
     """
-    quoted = F.coalesce(text.rlike(r'^\s*"'), F.lit(False))
-    inner = F.when(quoted, F.try_variant_get(_json_value(text), "$", "string")).otherwise(text)
-    found = F.when(inner.rlike(r"^\s*\{"), _json_value(inner))
-    encoding = F.when(found.isNull(), F.lit("invalid")).when(quoted, F.lit("double")).otherwise(F.lit("plain"))
-    return found, encoding
+    def described(encoding: str, content: Column) -> Column:
+        def fields(found: Column) -> Column:
+            valid = found.isNotNull()
+            return F.struct(
+                found.alias("found"), F.when(valid, encoding).otherwise("invalid").alias("encoding"), F.when(valid, content).alias("content")
+            )
 
+        return _with(F.when(content.rlike(r"^\s*\{"), _json_value(content)), fields)
 
-def object_text(text: Column, encoding: Column) -> Column:
-    """The text of the object that ``unwrap`` found, as it was written; null for ``invalid`` text."""
+    quoted = F.coalesce(text.rlike(r'^\s*"'), F.lit(False))
     inner = F.try_variant_get(_json_value(text), "$", "string")
-    return F.when(encoding == "double", inner).when(encoding == "plain", text)
+    return F.when(quoted, _with(inner, lambda content: described("double", content))).otherwise(described("plain", text))
 
 
 def has_field(found: Column, name: str) -> Column:
@@ -91,10 +104,10 @@ def typed_tick_fields(ts_text: Column, p_text: Column) -> dict[str, Column]:
     return {"event_time": event_time(ts_text), "price": strip_ws(p_text).try_cast("decimal(18,4)")}
 
 
-def tick_reject_reason(obj: Column, ts_text: Column, p_text: Column, ts: Column, price: Column) -> Column:
+def tick_reject_reason(invalid: Column, ts_text: Column, p_text: Column, ts: Column, price: Column) -> Column:
     """First failing check of a tick message, or null for a valid tick."""
     return (
-        F.when(obj.isNull(), F.lit("not_json"))
+        F.when(invalid, F.lit("not_json"))
         .when(ts_text.isNull() | p_text.isNull(), F.lit("missing_field"))
         .when(ts.isNull() | price.isNull(), F.lit("bad_value"))
     )

@@ -66,11 +66,10 @@ def typed_records(messages: DataFrame) -> DataFrame:
     """
     base = messages.select("topic", "partition", "offset", M.payload_text(F.col("value")).alias("raw_text"))
     keep = ["topic", "partition", "offset", "raw_text"]
-    found, encoding = M.unwrap(F.col("raw_text"))
-    parsed = M.evaluate_once(base, keep, {"found": found, "encoding": encoding})
+    parsed = M.evaluate_once(base, keep, {"parsed": M.unwrap(F.col("raw_text"))})
 
     def has(name: str):
-        return M.has_field(F.col("found"), name)
+        return M.has_field(F.col("parsed.found"), name)
 
     record_type = (
         F.when(has(M.FX_CURRENCY), "fx_quote")
@@ -78,7 +77,7 @@ def typed_records(messages: DataFrame) -> DataFrame:
         .when(has("timestamp") | has("price"), "tick")
         .otherwise("unknown")
     )
-    content = F.coalesce(F.when(record_type != "unknown", M.object_text(F.col("raw_text"), F.col("encoding"))), "raw_text")
+    content = F.coalesce(F.when(record_type != "unknown", F.col("parsed.content")), "raw_text")
     typed = M.evaluate_once(parsed, keep[:3], {"record_type": record_type, "content": content})
     own_topic = (
         F.when(F.col("record_type") == "fx_quote", FX_TOPIC)

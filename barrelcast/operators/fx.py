@@ -18,9 +18,10 @@ def decoded_quotes(messages: DataFrame, topic: str = FX_TOPIC) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("broker_time"), M.payload_text(F.col("value")).alias("raw_text")
     )
     keep = ["partition", "offset", "broker_time", "raw_text"]
-    obj, encoding = M.unwrap(F.col("raw_text"))
-    stage1 = M.evaluate_once(base, keep, {"encoding": encoding, "obj": obj})
-    stage2 = M.evaluate_once(stage1, keep + ["encoding"], {"f": M.json_fields(F.col("obj"), M.FX_FIELDS)})
+    parsed = M.evaluate_once(base, keep, {"parsed": M.unwrap(F.col("raw_text"))})
+    stage2 = M.evaluate_once(
+        parsed, keep, {"encoding": F.col("parsed.encoding"), "f": M.json_fields(F.col("parsed.found"), M.FX_FIELDS)}
+    )
     typed = M.typed_fx_fields(F.col("f"))
     return M.evaluate_once(stage2, keep + ["encoding"], typed).select(
         "partition", "offset", "broker_time", "encoding", "currency", "units", "sell", "buy", "mid",

@@ -26,19 +26,18 @@ def decoded_ticks(messages: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("broker_time"), M.payload_text(F.col("value")).alias("raw_text")
     )
     keep = ["partition", "offset", "broker_time", "raw_text"]
-    obj, encoding = M.unwrap(F.col("raw_text"))
-    stage1 = M.evaluate_once(base, keep, {"encoding": encoding, "obj": obj})
+    parsed = M.evaluate_once(base, keep, {"parsed": M.unwrap(F.col("raw_text"))})
     stage2 = M.evaluate_once(
-        stage1, keep + ["encoding", "obj"], {"f": M.json_fields(F.col("obj"), M.TICK_FIELDS)}
+        parsed, keep, {"encoding": F.col("parsed.encoding"), "f": M.json_fields(F.col("parsed.found"), M.TICK_FIELDS)}
     )
     ts_text = F.col("f")["timestamp"]
     p_text = F.col("f")["price"]
     stage3 = M.evaluate_once(
-        stage2, keep + ["encoding", "obj"],
+        stage2, keep + ["encoding"],
         {"ts_text": ts_text, "p_text": p_text, **M.typed_tick_fields(ts_text, p_text)},
     )
     reason = M.tick_reject_reason(
-        F.col("obj"), F.col("ts_text"), F.col("p_text"), F.col("event_time"), F.col("price")
+        F.col("encoding") == "invalid", F.col("ts_text"), F.col("p_text"), F.col("event_time"), F.col("price")
     )
     return stage3.select(
         "partition", "offset", "broker_time", "encoding", "event_time", "price", reason.alias("reason"), "raw_text"

@@ -30,10 +30,15 @@ def build_session(app_name: str = "barrelcast", master: str | None = None, **con
     return builder.getOrCreate()
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Event times are UTC; day and hour boundaries must not follow the host's zone."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def pin_settings(spark: SparkSession) -> None:
+    """Settings that results depend on.
+
+    Event times are UTC; day and hour boundaries must not follow the host's zone. Of the values of a
+    repeated key in a JSON object, the last counts, as JSON parsers usually have it.
+    """
+    for key, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelcast.session import pin_utc
+from barrelcast.session import pin_settings
 from barrelcast.sources.tables import stream_table
 
 
@@ -27,7 +27,7 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "e
 
 
 def kafka_stream(spark: SparkSession, options: dict) -> DataFrame:
-    pin_utc(spark)
+    pin_settings(spark)
     return spark.readStream.format("kafka").options(**options).load()
 
 

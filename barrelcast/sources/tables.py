@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelcast.session import pin_utc
+from barrelcast.session import pin_settings
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -15,7 +15,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of ``<tables_dir>/<name>.parquet``; filters and projections reach the scan."""
-    pin_utc(spark)
+    pin_settings(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -25,7 +25,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     A file stream source lists a folder; a single Parquet file is addressed with a
     one-alternative glob so only that file is picked up.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     parent, base = posixpath.split(path)
