@@ -16,8 +16,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes after which a task begins another archive, and bytes that a reading task scans.
-ARCHIVE, RANGE = 256 * 2**20, 4 * 2**20
+#: Bytes after which a task begins another archive, bytes of a range, and bytes that a reading task scans at most, about.
+ARCHIVE, RANGE, TASK = 256 * 2**20, 4 * 2**20, 64 * 2**20
 CHUNK = 2**18
 
 _MAGIC = b"\x1f\x8b\x08"
@@ -31,6 +31,12 @@ RECORDS = (
 )
 
 
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, with the names that Spark has for some of them."""
+    known = re.sub(r"^s3[an]://", "s3://", re.sub(r"^dbfs:/+", "/dbfs/", path))
+    return fs.FileSystem.from_uri(known)
+
+
 def digest(payload: bytes) -> str:
     """SHA-1 in upper-case base32, as archives write it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -69,13 +75,16 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.where("page_id is not null").selectExpr("page_id", "url", "coalesce(html, '') html")
     rows = rows.withColumn("content", F.sha1("html"))
-    repeated = rows.groupBy("content").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    pointed = rows.join(repeated, "content", "left").selectExpr(
-        "page_id", "url", "html", "cast(if(first < page_id, first, null) as string) refers_to"
+    # Only ids and digests of equal pages meet; the pages themselves are then joined by their own ids.
+    ids = rows.select("page_id", "content").distinct()
+    first = ids.groupBy("content").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = ids.join(first.drop("copies"), "content").where("first < page_id")
+    pointed = rows.join(revisits, ["page_id", "content"], "left").selectExpr(
+        "page_id", "url", "html", "cast(first as string) refers_to"
     )
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = _file_system(folder)
         system.create_dir(root, recursive=True)
         path = out = None
         for batch in batches:
@@ -103,7 +112,7 @@ class _Archive:
     """A window over an open archive that moves forward."""
 
     def __init__(self, file, start: int) -> None:
-        self.file, self.start, self.data = file, start, b""
+        self.file, self.start, self.data = file, start, bytearray()
         file.seek(start)
 
     def more(self) -> bool:
@@ -112,7 +121,7 @@ class _Archive:
         return bool(chunk)
 
     def skip(self, position: int) -> None:
-        self.data = self.data[position - self.start :]
+        del self.data[: position - self.start]
         self.start = position
 
     def find(self, end: int) -> int | None:
@@ -149,7 +158,7 @@ class _Archive:
 
 def _row(fields: dict[str, str], block: bytes) -> tuple:
     def number(name: str) -> int | None:
-        found = re.search(r"(-?\d+)>$", fields.get(name, ""))
+        found = re.fullmatch(_ID.format(r"(-?\d+)"), fields.get(name, ""))
         return int(found[1]) if found else None
 
     http, _, payload = block.partition(b"\r\n\r\n")
@@ -170,7 +179,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     ``payload_bytes`` and ``payload_digest``, both of the full payload. Each task scans a byte range
     for gzip magic, accepts a position where a member decodes to a record, and owns the records that
     begin in its range, up to their ends. So one large archive is read by many tasks.
-    No archives give no rows. Stored payloads that are themselves archives can't be told apart
+    Records that other tools wrote have no page_id. No archives give no rows. Stored payloads that are themselves archives can't be told apart
     from records at the start of a range.
     """
     ranges = archives.where("bytes > 0").select(
@@ -180,7 +189,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start in zip(batch["path"], batch["start"].tolist(), strict=True):
-                system, name = fs.FileSystem.from_uri(path)
+                system, name = _file_system(path)
                 rows, held = [], 0
                 with system.open_input_file(name) as file:
                     archive = _Archive(file, start)
@@ -198,4 +207,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=columns)
 
     columns = [field.split()[0] for field in RECORDS.split(", ")]
-    return ranges.repartition("path", "start").mapInPandas(run, RECORDS)
+    size = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(1, min(size // RANGE + 1, max(size // TASK, archives.sparkSession.sparkContext.defaultParallelism)))
+    return ranges.repartition(tasks, "path", "start").mapInPandas(run, RECORDS)

@@ -106,6 +106,17 @@ def test_toxic_documents_are_found_in_every_language(spark, sf01):
         assert row.rate >= 0.5 if row.toxic else row.rate <= 0.01, row
 
 
+def test_many_ranges_are_read_by_many_tasks(spark):
+    """The ranges of one archive of 400 GB; none of it is read."""
+    archives = spark.createDataFrame([("/none.warc.gz", 400 * 2**30)], "path string, bytes bigint")
+    assert warc.read_archives(archives)._jdf.queryExecution().toRdd().getNumPartitions() >= 6000
+
+
+def test_records_of_other_tools_have_no_page_id():
+    fields = {"warc-type": "response", "warc-record-id": "<urn:uuid:0c7b0a52-7b5c-4a5e-9d2f-123456789012>"}
+    assert warc._row(fields, b"HTTP/1.1 200 OK\r\n\r\nx")[0] is None
+
+
 @pytest.mark.parametrize("size", [4 * 2**20, 700])
 def test_archives_give_every_page_back(spark, tmp_path, monkeypatch, size):
     """Made-up pages: noise that doesn't compress, repeats, odd urls, and text that looks like a record."""
