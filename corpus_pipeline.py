@@ -19,18 +19,23 @@ from barrelcast.llm.toxicity import learn_toxicity, score_toxicity
 from barrelcast.sources.tables import read_table
 
 
+def _beside(docs: DataFrame) -> DataFrame:
+    """Documents as a ``row`` beside their id and text, so that no column of theirs meets an operator's."""
+    return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), "doc_id", "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity limit; texts that are null or empty stay."""
     share_code(spark)
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
-    return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC).select(docs.columns)
+    return score_toxicity(_beside(docs), model).where(F.col("toxicity") < TOXIC).select("row.*")
 
 
 def keep_certain_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is certain; texts without a letter go."""
     share_code(spark)
-    found = identify_languages(docs, learn_languages(docs.where(~held_out())))
-    return found.where("certain").select(docs.columns)
+    found = identify_languages(_beside(docs), learn_languages(docs.where(~held_out())))
+    return found.where("certain").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     share_code(spark)
     copies = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
