@@ -43,6 +43,18 @@ def test_language_of_held_out_documents(spark, sf001):
     assert found.where("certain").count() > 0.97 * found.count()
 
 
+def test_mixed_and_random_texts_are_uncertain(spark, sf001):
+    """Texts made up of pieces in every language, and of random letters."""
+    docs = read_table(spark, sf001, "documents").where("length(text) > 2000")
+    known = learn_languages(docs)
+    pieces = {r.lang: r.text[:1500] for r in docs.where("lang is not null").orderBy("doc_id").collect()}
+    rng = random.Random(2)
+    noise = [" ".join("".join(chr(rng.randrange(97, 123)) for _ in range(rng.randrange(2, 9))) for _ in range(n)) for n in (300, 3000)]
+    texts = [*noise, " ".join(pieces.values()), *pieces.values()]
+    found = identify_languages(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), known).orderBy("doc_id").collect()
+    assert [r.certain for r in found] == [False] * 3 + [True] * len(pieces)
+
+
 def test_language_of_odd_texts(documents):
     known = {"aa": b"la le li lo lu " * 50, "bb": b"kra kre kri kro kru " * 50}
     found = identify_languages(documents([(1, None), (2, ""), (3, "12 !? ²"), (4, "kro kra" * 999), (5, "la")]), known)
