@@ -18,9 +18,9 @@ EXCERPT, EXCERPTS = 500, 300
 BLOCK = 2048
 LEVEL = 3
 #: What makes a language certain: its least score, its least lead over the next one as a share of the compressed
-#: size, which random letters don't reach, and the least share of the text that it compresses best, which
-#: texts in several languages don't reach.
-CERTAIN, LEAST_LEAD, LEAST_SHARE = 0.5, 0.015, 0.6
+#: size, which random letters don't reach, and the least share of the text that no other language compresses by
+#: a twentieth better, which texts in several languages don't reach.
+CERTAIN, LEAST_LEAD, LEAST_SHARE, FOREIGN = 0.5, 0.01, 0.6, 1.05
 UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
@@ -82,7 +82,7 @@ class _Classifier:
         score = 1 / sum(2.0 ** max(sizes[best] - size, -60) for size in sizes.values())
         others = [size for lang, size in sizes.items() if lang != best]
         leads = not others or min(others) - sizes[best] >= LEAST_LEAD * sizes[best]
-        own = sum(len(b) for b, *found in zip(blocks, of_blocks[best], *of_blocks.values(), strict=True) if found[0] == min(found))
+        own = sum(len(b) for b, *found in zip(blocks, of_blocks[best], *of_blocks.values(), strict=True) if found[0] <= FOREIGN * min(found))
         return best, score, score >= CERTAIN and leads and own >= LEAST_SHARE * len(data)
 
 
