@@ -5,13 +5,11 @@ Decoding never raises: text that is not a JSON object yields null fields and a f
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.functions.numbers import plain_double
-from barrelcast.functions.text import strip_ws
+from barrelcast.functions.text import strip_ws, with_value
 from barrelcast.functions.times import event_time, message_time
 
 # Field names of an FX quote message, as published.
@@ -31,11 +29,6 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _json_value(text: Column) -> Column:
     """The one JSON value that ``text`` holds, as a variant; null if it holds anything besides or has errors.
 
@@ -49,7 +42,7 @@ def _json_value(text: Column) -> Column:
         whole = (F.try_variant_get(items, "$[1]", "bigint") == mark) & F.try_variant_get(items, "$[2]", "variant").isNull()
         return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
 
-    return _with(framed, value)
+    return with_value(framed, value)
 
 
 def unwrap(text: Column) -> Column:
@@ -65,11 +58,11 @@ def unwrap(text: Column) -> Column:
                 found.alias("found"), F.when(valid, encoding).otherwise("invalid").alias("encoding"), F.when(valid, content).alias("content")
             )
 
-        return _with(F.when(content.rlike(r"^\s*\{"), _json_value(content)), fields)
+        return with_value(F.when(content.rlike(r"^\s*\{"), _json_value(content)), fields)
 
     quoted = F.coalesce(text.rlike(r'^\s*"'), F.lit(False))
     inner = F.try_variant_get(_json_value(text), "$", "string")
-    return F.when(quoted, _with(inner, lambda content: described("double", content))).otherwise(described("plain", text))
+    return F.when(quoted, with_value(inner, lambda content: described("double", content))).otherwise(described("plain", text))
 
 
 def has_field(found: Column, name: str) -> Column:

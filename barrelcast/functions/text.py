@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ _NAMED = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "
 HTML_ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")]
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space, like ``str.strip()``; ``trim`` only removes spaces."""
     return F.regexp_replace(c, _EDGE_SPACE, "")

@@ -226,25 +226,27 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 def rolling_day_mean(readings: DataFrame) -> DataFrame:
     """Mean and count of an indicator's complete readings in (t - 24h, t] for each reading.
 
-    To keep a hot indicator from landing in one task, readings are split by UTC day:
-    each day's partition also receives the previous day's readings as context (the
-    only ones a 24-hour window can reach), and only the day's own readings are output.
+    Such a window is the beginning of the reading's own UTC day and the end of the day before. Both are
+    running sums, one from midnight onwards and one from midnight backwards, so the work is in proportion to the
+    readings however many fall in a day, and nothing is subtracted. To compare the two days, readings of the
+    earlier one are moved a day ahead. A hot indicator is spread over its days.
     """
     r = distinct_readings(readings.where(is_complete())).select("reading_id", "kri_id", "timestamp", "volume")
-    day = F.floor(F.unix_micros("timestamp") / F.lit(DAY_US)).cast("bigint")
-    copies = F.explode(F.array(
-        F.struct(day.alias("__day"), F.lit(True).alias("__own")),
-        F.struct((day + 1).alias("__day"), F.lit(False).alias("__own")),
+    time = F.unix_micros("timestamp")
+    day = F.floor(time / F.lit(DAY_US)).cast("bigint")
+    copies = F.inline(F.array(
+        F.struct(day.alias("__day"), time.alias("__t"), F.lit(True).alias("__own")),
+        F.struct((day + 1).alias("__day"), (time + DAY_US).alias("__t"), F.lit(False).alias("__own")),
     ))
-    both = r.select("*", copies.alias("__c")).select(
-        "reading_id", "kri_id", "timestamp", "volume", "__c.__day", "__c.__own"
-    ).withColumn("__t", F.unix_micros("timestamp"))
-    w = Window.partitionBy("kri_id", "__day").orderBy("__t").rangeBetween(-(DAY_US - 1), 0)
+    days = Window.partitionBy("kri_id", "__day")
+    since_midnight = days.orderBy("__t").rangeBetween(Window.unboundedPreceding, 0)
+    until_midnight = days.orderBy(F.desc("__t")).rangeBetween(Window.unboundedPreceding, -1)
+    own, before = F.when(F.col("__own"), F.col("volume")), F.when(~F.col("__own"), F.col("volume"))
+    n_window = F.count(own).over(since_midnight) + F.count(before).over(until_midnight)
+    total = F.sum(own).over(since_midnight) + F.coalesce(F.sum(before).over(until_midnight), F.lit(0.0))
     return (
-        both.withColumn("n_window", F.count(F.lit(1)).over(w))
-        .withColumn("mean_24h", F.avg("volume").over(w))
-        .where(F.col("__own"))
-        .select("reading_id", "kri_id", "timestamp", "volume", "n_window", "mean_24h")
+        r.select("*", copies).withColumns({"n_window": n_window, "__total": total}).where("__own")
+        .select("reading_id", "kri_id", "timestamp", "volume", "n_window", (F.col("__total") / F.col("n_window")).alias("mean_24h"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelcast.functions.text import strip_ws
@@ -38,16 +38,31 @@ def missing_loads(loadable: DataFrame, midrates: DataFrame) -> DataFrame:
     )
 
 
+def no_messages(spark: SparkSession) -> DataFrame:
+    """Loadable rows of a feed without any."""
+    columns = "timestamp timestamp, midrate double, curr string, broker_time timestamp, partition int, offset bigint"
+    return spark.createDataFrame([], columns)
+
+
 def merged_table(loadable: DataFrame, midrates: DataFrame) -> DataFrame:
     """The table after merging messages by key: messages win, duplicates collapse.
 
     Rerunning with the same messages yields the same table, and the result has one
     row per key.
     """
+    return merged_rows(loadable, midrates).drop("changed")
+
+
+def merged_rows(loadable: DataFrame, midrates: DataFrame) -> DataFrame:
+    """The merged table, each row with whether the table held anything else for its key."""
     incoming = latest_message_per_key(loadable).select("curr", "timestamp", F.col("midrate").alias("m_mid"))
-    current = keyed_table_rows(midrates).groupBy("curr", "timestamp").agg(F.max("midrate").alias("t_mid"))
+    current = keyed_table_rows(midrates).groupBy("curr", "timestamp").agg(
+        F.max("midrate").alias("t_mid"), F.count(F.lit(1)).alias("n_rows")
+    )
+    midrate = F.coalesce("m_mid", "t_mid")
+    same = (F.col("n_rows") == 1) & F.col("t_mid").eqNullSafe(midrate)
     return incoming.join(current, ["curr", "timestamp"], "full_outer").select(
-        "curr", "timestamp", F.when(F.col("m_mid").isNotNull(), F.col("m_mid")).otherwise(F.col("t_mid")).alias("midrate")
+        "curr", "timestamp", midrate.alias("midrate"), (~F.coalesce(same, F.lit(False))).alias("changed")
     )
 
 

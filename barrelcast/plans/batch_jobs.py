@@ -65,10 +65,38 @@ def merge_midrates(spark: SparkSession, messages: DataFrame, table_ref: dict, ta
     return read_relational(spark, target_ref).select("curr", "timestamp", "midrate")
 
 
+def write_midrate_days(midrates: DataFrame, table: str) -> None:
+    """Lay out a mid-rate table by UTC day, with one row per key; the form that ``merge_midrate_days`` keeps up."""
+    rows = MR.merged_table(MR.no_messages(midrates.sparkSession), midrates)
+    rows.withColumn("day", F.to_date("timestamp")).repartition("day").write.partitionBy("day").parquet(table)
+
+
+def read_midrate_days(spark: SparkSession, table: str) -> DataFrame:
+    return read_written(spark, table, "curr string, timestamp timestamp, midrate double, day date")
+
+
+def merge_midrate_days(messages: DataFrame, table: str, work: str) -> None:
+    """Merge loadable FX messages into a mid-rate table laid out by day.
+
+    Only days that messages name are read, and only those in which a row changes are written, so merging the same
+    messages again leaves every file alone. The new days are complete under ``work`` before any is replaced.
+    """
+    spark = messages.sparkSession
+    incoming = FX.loadable_rows(messages)
+    days = incoming.select(F.to_date("timestamp").alias("day")).distinct()
+    current = read_midrate_days(spark, table).join(days, "day", "left_semi")
+    merged = MR.merged_rows(incoming, current).withColumn("day", F.to_date("timestamp"))
+    merged.write.parquet(work)
+    staged = spark.read.schema(merged.schema).parquet(work)
+    touched = staged.join(staged.where("changed").select("day").distinct(), "day", "left_semi").drop("changed")
+    touched.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+
+
 def run_fx_rate_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_folder(spark, "fx_rate_upsert")
-    messages = read_table(spark, tables_dir, "broker_messages")
-    return merge_midrates(spark, messages, {"path": table_path(tables_dir, "midrates")}, {"path": f"{work}/midrates"})
+    write_midrate_days(read_table(spark, tables_dir, "midrates"), f"{work}/midrates")
+    merge_midrate_days(read_table(spark, tables_dir, "broker_messages"), f"{work}/midrates", f"{work}/merged")
+    return read_midrate_days(spark, f"{work}/midrates").drop("day")
 
 
 def indicator_alert(spark: SparkSession, readings_ref: dict, rules_ref: dict, outbox_ref: dict, n: int = 10,
@@ -97,9 +125,8 @@ def write_outbox(digests: DataFrame, outbox_ref: dict, alert_date: str | None =
         append_relational(stamped.join(sent, "kri_id", "left_anti"), outbox_ref)
         written = read_relational(spark, outbox_ref)
     else:
-        stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alert_date").parquet(
-            outbox_ref["path"]
-        )
+        # The day's own folder, so that a run without alerts replaces earlier ones too.
+        stamped.drop("alert_date").write.mode("overwrite").parquet(f"{outbox_ref['path']}/alert_date={day}")
         written = read_written(spark, outbox_ref["path"], stamped.schema)
     return written.where(F.col("alert_date") == F.lit(day).cast("date")).drop("created_at", "alert_date")
 
