@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from barrelcast.plans import landed
 from barrelcast.sources.broker import kafka_options, table_stream
 from barrelcast.sources.files import read_volume_csv
 
@@ -23,8 +24,8 @@ def test_csv_with_byte_order_mark(spark):
     with open(os.path.join(folder, "vol.csv"), "w", encoding="utf-8-sig") as fh:
         fh.write("timestamp,Volume,Province,City\n2021-02-12,80666.66667,Jawa Barat,Balongan\n2021-02-13,40500,Jawa Timur,Tuban\n")
     with_header = read_volume_csv(spark, folder, header=True)
-    assert with_header.columns == ["timestamp", "volume", "province", "city"]
-    assert [tuple(r) for r in with_header.orderBy("timestamp").collect()] == [
+    assert with_header.columns == ["timestamp", "volume", "province", "city", "file", "lacking"]
+    assert [tuple(r)[:4] for r in with_header.orderBy("timestamp").collect()] == [
         ("2021-02-12", "80666.66667", "Jawa Barat", "Balongan"), ("2021-02-13", "40500", "Jawa Timur", "Tuban")]
     without = read_volume_csv(spark, folder, header=False)
     assert without.count() == 3
@@ -34,3 +35,50 @@ def test_csv_with_byte_order_mark(spark):
 def test_table_stream_is_streaming(spark, sf0001):
     df = table_stream(spark, sf0001)
     assert df.isStreaming and "value" in df.columns and "offset" in df.columns
+
+
+# Made-up volume files for the test: other column orders, letter case, a byte-order mark, text in quotes, a missing column.
+FILES = {
+    "2025-03-01.csv": 'timestamp,Volume,Province,City\n2025-03-01,1.5,Jawa Timur," Tuban, ""A"" "\n2025-03-01,1.5,Jawa Timur," Tuban, ""A"" "\n',
+    "2025-03-02.csv": '\ufeffCITY, Note ,Volume ,PROVINCE,TimeStamp\n"Two\nlines",-,2,,2025-03-02\n',
+    "2025-03-03.csv": "timestamp,Volume,City\n2025-03-03,3,Tuban\n2025-03-04,4,Tuban\n",
+    "2025-03-04.csv": "city,province,volume,timestamp\n",
+}
+GOOD = [
+    ("2025-03-01", "1.5", "Jawa Timur", ' Tuban, "A" '),
+    ("2025-03-01", "1.5", "Jawa Timur", ' Tuban, "A" '),
+    ("2025-03-02", "2", None, "Two\nlines"),
+]
+
+
+def write_files(folder, names):
+    folder.mkdir(exist_ok=True)
+    for name in names:
+        (folder / name).write_text(FILES[name], encoding="utf-8")
+
+
+def test_columns_are_found_by_header(spark, tmp_path):
+    write_files(tmp_path / "in", FILES)
+    rows = read_volume_csv(spark, str(tmp_path / "in"))
+    good = rows.where("lacking is null").select("timestamp", "volume", "province", "city").orderBy("timestamp")
+    assert [tuple(r) for r in good.collect()] == GOOD
+    bad = rows.where("lacking is not null").orderBy("timestamp").collect()
+    assert [(r.lacking, r.volume, r.province, r.city) for r in bad] == [("province", "3", None, "Tuban"), ("province", "4", None, "Tuban")]
+
+
+def test_many_rows_keep_their_columns_over_batches(spark, tmp_path):
+    rows = spark.range(25_000).selectExpr("string(id) city", "'p' province", "string(id + 1) volume", "'t' timestamp")
+    rows.repartition(3).write.option("header", True).csv(str(tmp_path / "in"))
+    read = read_volume_csv(spark, str(tmp_path / "in"))
+    assert read.where("volume = city + 1 and province = 'p' and timestamp = 't'").count() == 25_000 == read.count()
+
+
+def test_files_are_loaded_once_and_set_aside_whole(spark, tmp_path):
+    inbound, table, checkpoint = (str(tmp_path / name) for name in ("in", "rows", "checkpoint"))
+    for names in (["2025-03-01.csv", "2025-03-03.csv"], list(FILES)[1:2], []):
+        write_files(tmp_path / "in", names)
+        landed.load_volume_files(spark, inbound, table, checkpoint).awaitTermination()
+    loaded = landed.loaded_volume_rows(spark, table).orderBy("timestamp").collect()
+    assert [tuple(r)[1:] for r in loaded] == GOOD and [r.file_day.day for r in loaded] == [1, 1, 2]
+    aside = landed.quarantined_volume_files(spark, table).collect()
+    assert [(r.file.rpartition("/")[2], r.lacking, r.n_rows) for r in aside] == [("2025-03-03.csv", "province", 2)]
