@@ -66,6 +66,29 @@ def merged_rows(loadable: DataFrame, midrates: DataFrame) -> DataFrame:
     )
 
 
+def page_rates_by_day(quotes: DataFrame) -> DataFrame:
+    """The last usable page quote of each currency and UTC day, as mid-rate rows with their ``day``."""
+    usable = quotes.select(strip_ws(F.col("currency")).alias("curr"), "observed_at", "page_id", "row_no", "mid").where(
+        (F.col("curr") != "") & F.col("mid").isNotNull() & F.col("observed_at").isNotNull()
+    )
+    last = F.max(F.struct("observed_at", "page_id", "row_no", "mid"))
+    return usable.groupBy("curr", F.to_date("observed_at").alias("day")).agg(last.alias("q")).select(
+        F.col("q.observed_at").alias("timestamp"), F.col("q.mid").cast("double").alias("midrate"), "curr", "day"
+    )
+
+
+def missing_days(rates: DataFrame, midrates: DataFrame) -> DataFrame:
+    """Those of ``rates`` whose currency has no usable rate on their day; both tables have a ``day``.
+
+    Only the days of ``rates`` are read of a table laid out by day.
+    """
+    usable = midrates.where(F.col("midrate").isNotNull() & ~F.isnan("midrate")).join(
+        rates.select("day").distinct(), "day", "left_semi"
+    )
+    held = usable.select(strip_ws(F.col("curr")).alias("curr"), "day").distinct()
+    return rates.join(held, ["curr", "day"], "left_anti")
+
+
 def value_mismatches(loadable: DataFrame, midrates: DataFrame) -> DataFrame:
     """Keys held by both the table and the messages where a table row disagrees with the message.
 

@@ -99,6 +99,28 @@ def run_fx_rate_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_midrate_days(spark, f"{work}/midrates").drop("day")
 
 
+def fill_midrate_gaps(pages: DataFrame, table: str, work: str) -> DataFrame:
+    """Insert the last page rate of each currency and day that a mid-rate table laid out by day lacks; returns the rows.
+
+    Rows are only ever added, in files of their own, so other days and existing rows stay as they are. What
+    to insert is settled under ``work`` first. A repeated run inserts what is still missing, and so nothing twice.
+    """
+    spark = pages.sparkSession
+    MR.page_rates_by_day(P.fx_quotes_from_pages(pages)).write.parquet(f"{work}/rates")
+    MR.missing_days(spark.read.parquet(f"{work}/rates"), read_midrate_days(spark, table)).write.parquet(f"{work}/missing")
+    missing = spark.read.parquet(f"{work}/missing")
+    missing.repartition("day").write.mode("append").partitionBy("day").parquet(table)
+    return missing.select("timestamp", "midrate", "curr")
+
+
+def run_midrate_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the gaps of the mid-rate table, copied as it is into a layout by day."""
+    work = run_folder(spark, "midrate_gap_fill")
+    midrates = read_table(spark, tables_dir, "midrates").select("curr", "timestamp", "midrate")
+    midrates.withColumn("day", F.to_date("timestamp")).repartition("day").write.partitionBy("day").parquet(f"{work}/midrates")
+    return fill_midrate_gaps(read_table(spark, tables_dir, "fx_pages"), f"{work}/midrates", f"{work}/run")
+
+
 def indicator_alert(spark: SparkSession, readings_ref: dict, rules_ref: dict, outbox_ref: dict, n: int = 10,
                     alert_date: str | None = None) -> DataFrame:
     """Digest rows for breaching indicators, written to the outbox table for ``alert_date``.

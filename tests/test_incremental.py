@@ -1,11 +1,15 @@
 """Jobs that touch only what changed. All rows are made up."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barrelcast.operators.indicators import rolling_day_mean
+from barrelcast.operators.pages import FX_BLOCK_ID
 from barrelcast.plans import batch_jobs as B
+from barrelcast.plans import readings_copy as C
 
 
 def quotes(spark, *rows):
@@ -53,3 +57,54 @@ def test_rolling_mean_over_midnight_and_equal_times(spark):
         t = times[r.reading_id]
         wanted = [2.0**k for k, other in enumerate(times) if t - 86400 < other <= t]
         assert (r.n_window, r.mean_24h) == (len(wanted), sum(wanted) / len(wanted))
+
+
+READINGS = "reading_id long, kri_id string, volume double, loaded_at timestamp"
+
+
+def put(spark, path, *rows):
+    values = [(i, "K", v, dt.datetime.fromisoformat(t)) for i, v, t in rows]
+    spark.createDataFrame(values, READINGS).write.mode("append").parquet(path)
+
+
+def test_copy_reads_new_readings_only_and_survives_failures(spark, tmp_path, monkeypatch):
+    source, target, marks = (str(tmp_path / name) for name in ("source", "target", "marks"))
+    spark.createDataFrame([], READINGS).write.parquet(target)
+
+    def copy(until):
+        C.copy_new_readings(spark, {"path": source}, {"path": target}, marks, dt.datetime.fromisoformat(until))
+        last = C.current_version(spark, marks, C.MARKS).first()
+        return last.n_read, last.n_added, last.n_total, str(last.newest_load)
+
+    # Two readings share a load time with the end of the first run; one is a copy, one has no number for a volume.
+    put(spark, source, (1, 1.0, "2025-01-05"), (1, 1.0, "2025-01-05"), (2, float("nan"), "2025-01-06"), (3, None, "2025-02-01"), (4, 4.0, "2025-02-01"))
+    with monkeypatch.context() as broken:
+        broken.setattr(C, "publish_version", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            copy("2025-02-01")
+    assert copy("2025-02-01") == (3, 2, 2, "2025-01-06 00:00:00")
+    assert copy("2025-02-01") == (3, 2, 2, "2025-01-06 00:00:00")
+    put(spark, source, (1, 1.0, "2025-02-03"))  # loaded again later
+    assert copy("2025-03-01") == (3, 2, 4, "2025-02-01 00:00:00")
+    assert copy("2025-04-01") == (0, 0, 4, "2025-02-01 00:00:00")
+    rows = spark.read.parquet(target).orderBy("reading_id").collect()
+    assert [(r.reading_id, str(r.volume)) for r in rows] == [(1, "1.0"), (2, "nan"), (3, "None"), (4, "4.0")]
+
+
+def test_gaps_are_filled_without_touching_other_rows(spark, tmp_path):
+    table = str(tmp_path / "midrates")
+    old = [("2025-03-01 10:00:00", 1.0, "USD"), ("2025-03-01 10:00:00", 1.0, "USD"), ("2025-03-02 10:00:00", float("nan"), "USD"), (None, 4.0, "USD")]
+    rows = spark.createDataFrame(old, "timestamp string, midrate double, curr string").withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    rows.withColumn("day", F.to_date("timestamp")).write.partitionBy("day").parquet(table)
+    before = files(table)
+    # Made-up pages: the same day fetched three times, the last time twice at once.
+    html = '<div id="{}"><table><tr><td>{}</td><td>1</td><td>{}</td><td>10</td></tr></table></div>'
+    fetched = [("a", "USD", 12, "2025-03-01 08:00:00"), ("b", "USD", 20, "2025-03-02 08:00:00"), ("c", "&nbsp;USD ", 30, "2025-03-02 09:00:00"),
+               ("d", "USD", 40, "2025-03-02 09:00:00"), ("e", "EUR", 50, "2025-03-01 08:00:00"), ("f", "EUR", "-", "2025-03-04 08:00:00")]
+    pages = spark.createDataFrame([(p, html.format(FX_BLOCK_ID, c, s), t) for p, c, s, t in fetched], "page_id string, html string, t string")
+    pages = pages.select("page_id", "html", F.col("t").cast("timestamp").alias("fetched_at"))
+    filled = B.fill_midrate_gaps(pages, table, str(tmp_path / "first")).collect()
+    assert {(str(r.timestamp), r.midrate, r.curr) for r in filled} == {("2025-03-02 09:00:00", 25.0, "USD"), ("2025-03-01 08:00:00", 30.0, "EUR")}
+    assert before < files(table) and B.read_midrate_days(spark, table).count() == 6
+    after = files(table)
+    assert B.fill_midrate_gaps(pages, table, str(tmp_path / "again")).count() == 0 and files(table) == after

@@ -3,7 +3,7 @@
 import pytest
 
 from barrelcast import sql as reference_sql
-from barrelcast.plans import batch_jobs, broker, feeds, indicators, pages, streams, volume
+from barrelcast.plans import batch_jobs, broker, feeds, indicators, pages, readings_copy, streams, volume
 from tests.oracle import compare, duck
 
 JOBS = {
@@ -73,6 +73,8 @@ JOBS = {
     "feed_daily_health": feeds.run_feed_daily_health,
     "policy_rate_load": streams.run_policy_rate_load,
     "shared_topic_split": streams.run_shared_topic_split,
+    "readings_incremental_copy": readings_copy.run_readings_incremental_copy,
+    "midrate_gap_fill": batch_jobs.run_midrate_gap_fill,
 }
 
 # Jobs with a column whose layout is left open (HTML text); the other columns are compared.
