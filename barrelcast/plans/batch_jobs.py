@@ -134,8 +134,8 @@ def indicator_alert(spark: SparkSession, readings_ref: dict, rules_ref: dict, ou
     return write_outbox(digests, outbox_ref, alert_date)
 
 
-def write_outbox(digests: DataFrame, outbox_ref: dict, alert_date: str | None = None) -> DataFrame:
-    """Put digest rows into the outbox of a day, today by default, and return that day's rows.
+def write_outbox(digests: DataFrame, outbox_ref: dict, alert_date: str | None = None, key: str = "kri_id") -> DataFrame:
+    """Put digest rows, one for each ``key``, into the outbox of a day, today by default, and return that day's rows.
 
     The day is fixed once, so a run over midnight stays whole. No digests give no rows.
     """
@@ -143,8 +143,8 @@ def write_outbox(digests: DataFrame, outbox_ref: dict, alert_date: str | None =
     day = alert_date or spark.sql("select string(current_date())").first()[0]
     stamped = digests.withColumn("created_at", F.current_timestamp()).withColumn("alert_date", F.lit(day).cast("date"))
     if "url" in outbox_ref:
-        sent = read_relational(spark, outbox_ref).where(F.col("alert_date") == F.lit(day).cast("date")).select("kri_id")
-        append_relational(stamped.join(sent, "kri_id", "left_anti"), outbox_ref)
+        sent = read_relational(spark, outbox_ref).where(F.col("alert_date") == F.lit(day).cast("date")).select(key)
+        append_relational(stamped.join(sent, key, "left_anti"), outbox_ref)
         written = read_relational(spark, outbox_ref)
     else:
         # The day's own folder, so that a run without alerts replaces earlier ones too.

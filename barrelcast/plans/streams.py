@@ -155,6 +155,44 @@ def run_policy_rate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.select("decision_date", "rate", "n_messages")
 
 
+ARCHIVED = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, archive_day date"
+
+
+def archive_messages(messages: DataFrame, archive: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Store every message of a stream, unparsed, by topic and UTC day of its broker time.
+
+    Readable or not, a message is kept with its key and value as they are. The checkpoint and the sink's commit log
+    keep a restart from storing one twice, and nothing leaves the archive when the broker drops it.
+    """
+    rows = messages.select("topic", "partition", "offset", "timestamp", "key", "value", F.to_date("timestamp").alias("archive_day"))
+    return (
+        rows.writeStream.format("parquet").outputMode("append").partitionBy("topic", "archive_day")
+        .option("path", archive).option("checkpointLocation", checkpoint)
+        .trigger(**trigger).start()
+    )
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """All archived messages; filters on topic and archive_day prune partitions."""
+    return read_written(spark, archive, ARCHIVED)
+
+
+def replay(spark: SparkSession, archive: str, topic: str, day: str) -> DataFrame:
+    """One topic's messages of a day, each broker partition in offset order."""
+    wanted = (F.col("topic") == topic) & (F.col("archive_day") == F.lit(day).cast("date"))
+    return read_archive(spark, archive).where(wanted).orderBy("partition", "offset")
+
+
+def run_broker_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all topics, and list what the archive holds with a digest of each value."""
+    base = run_folder(spark, "broker_archive")
+    _await([archive_messages(table_stream(spark, tables_dir), f"{base}/archive", f"{base}/checkpoint", RUN_ONCE)])
+    return read_archive(spark, f"{base}/archive").select(
+        "topic", "partition", "offset", "archive_day", F.octet_length("value").cast("bigint").alias("value_bytes"),
+        F.sha2("value", 256).alias("value_digest"),
+    )
+
+
 def split_records(messages: DataFrame, tables: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Sort the records of a shared feed into a table per type, each a partition of ``tables``.
 

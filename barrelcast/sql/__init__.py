@@ -25,7 +25,10 @@ def _read(name: str) -> str:
 def statement(name: str) -> str:
     """The statement for ``name``, with shared decoding steps (``_*.sql``) spliced in."""
     text = _read(SAME_AS.get(name, name))
-    for whole in ("volume_rejects", "tick_rejects", "fx_message_decode", "fx_page_failures", "policy_rate_extract", "volume_resent_files", "fx_rate_extract"):
+    for whole in (
+        "volume_rejects", "tick_rejects", "fx_message_decode", "fx_page_failures", "policy_rate_extract", "volume_resent_files",
+        "fx_rate_extract", "policy_rate_series", "indicator_breach_history",
+    ):
         if "{" + whole + "}" in text:
             text = text.replace("{" + whole + "}", statement(whole))
     if "{fx_page_quote_rows}" in text:

@@ -11,6 +11,7 @@ from barrelcast.operators import feeds
 from barrelcast.operators import indicators as I
 from barrelcast.operators import policy as PO
 from barrelcast.plans import streams
+from barrelcast.plans.feeds import site_volume_alert
 from barrelcast.sinks import upsert_log
 
 ONCE = {"availableNow": True}
@@ -96,3 +97,22 @@ def test_value_needs_a_price_and_a_rate_in_force(spark):
     got = {str(r.day): (r.province, float(r.total_volume), r.usd_mid, r.value_usd, r.value_local)
            for r in feeds.crude_value_daily(rows, ticks, mids).collect()}
     assert got == {"2025-03-01": ("P", 2.5, 100.0, None, None), "2025-03-03": (None, 4.0, 100.0, 40.0, 4000.0)}
+
+
+def test_sites_that_halved_get_one_message(spark, tmp_path):
+    """Made-up volumes: exactly half of the usual mean, just above it, a single day, a resent file, and a city without a name."""
+    lines = [("a", 1, f"2025-03-{d:02}", v, c) for c, v in ((" Tuban", "10"), ("DUMAI", "10")) for d in range(1, 12)]
+    lines += [("b", 1, "2025-03-12", "5", "tuban "), ("c", 1, "2025-03-12", "5.00001", "Dumai"), ("d", 1, "2025-03-09", "7", "New  Site")]
+    lines += [("e", 1, "2025-03-12", "5", "tuban "), ("f", 1, "2025-03-12", "1", " "), ("g", 1, "2025-03-13", "n/a", "Tuban")]
+    rows = spark.createDataFrame(
+        [(f, dt.datetime(2025, 4, 1, ord(f) - 97), n * k, t, v, "P", c) for k, (f, n, t, v, c) in enumerate(lines, 1)],
+        "file_name string, file_time timestamp, line_no int, timestamp string, volume string, province string, city string",
+    ).withColumn("line_no", F.when(F.col("file_name") == "a", F.col("line_no")).otherwise(1))
+    outbox = {"path": str(tmp_path / "outbox")}
+    for run in ("first", "again"):
+        sites = {r.site: r for r in site_volume_alert(rows, outbox, str(tmp_path / run)).collect()}
+        assert [r.site for r in spark.read.parquet(outbox["path"]).collect()] == ["tuban"]
+    assert {s: (str(r.latest_volume), r.usual_volume, r.days_silent, r.alert) for s, r in sites.items()} == {
+        "tuban": ("5.00000", 10.0, 0, True), "dumai": ("5.00001", 10.0, 0, False), "new site": ("7.00000", None, 3, False),
+    }
+    assert site_volume_alert(rows.limit(0), outbox, str(tmp_path / "empty")).count() == 0

@@ -71,6 +71,9 @@ JOBS = {
     "fx_page_topic_reconcile": broker.run_fx_page_topic_reconcile,
     "crude_value_daily": feeds.run_crude_value_daily,
     "feed_daily_health": feeds.run_feed_daily_health,
+    "market_daily_table": feeds.run_market_daily_table,
+    "site_volume_alert": feeds.run_site_volume_alert,
+    "broker_archive": streams.run_broker_archive,
     "policy_rate_load": streams.run_policy_rate_load,
     "shared_topic_split": streams.run_shared_topic_split,
     "readings_incremental_copy": readings_copy.run_readings_incremental_copy,
