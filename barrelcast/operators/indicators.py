@@ -8,6 +8,8 @@ before the shuffle (top-n), or split by time (rolling windows).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -196,9 +198,14 @@ def late_loads(readings: DataFrame, max_lag_seconds: int = 86_400) -> DataFrame:
 
 
 def distinct_cities_approx(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Sketches of an indicator's site names, which hold no more than the names while these are few.
+
+    A sketch of full size for each indicator, as ``approx_count_distinct`` keeps, would take about 13 KB at this ``rsd``.
+    """
+    log_registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return readings.groupBy("kri_id").agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.approx_count_distinct("city", rsd).cast("bigint").alias("approx_cities"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("city", log_registers)), F.lit(0)).cast("bigint").alias("approx_cities"),
     )
 
 

@@ -170,3 +170,14 @@ def test_tick_precision_and_legacy_hour(spark):
     legacy = TK.legacy_parse(messages).first()
     assert valid.event_time == dt.datetime(2025, 3, 5, 13, 45, 10)
     assert legacy.legacy_time == dt.datetime(2025, 3, 5, 13, 0, 0) and legacy.legacy_price == "65.4"
+
+
+def test_few_sites_of_an_indicator_are_counted_exactly(spark):
+    readings = spark.range(100 * 150).selectExpr("string(id % 100) kri_id", "concat('site ', id) city")
+    readings = readings.unionByName(spark.sql("select 'none' kri_id, string(null) city"))
+    many = spark.range(50_000).selectExpr("'many' kri_id", "string(id) city")
+    found = {r.kri_id: (r.n_readings, r.approx_cities) for r in I.distinct_cities_approx(readings.unionByName(many)).collect()}
+    assert found.pop("none") == (1, 0)
+    n, sites = found.pop("many")
+    assert n == 50_000 and abs(sites - n) <= 0.05 * n
+    assert set(found.values()) == {(150, 150)} and len(found) == 100
