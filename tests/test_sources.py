@@ -4,8 +4,9 @@ import os
 import tempfile
 
 from barrelcast.plans import landed
+from barrelcast.session import LISTING_SETTING
 from barrelcast.sources.broker import kafka_options, table_stream
-from barrelcast.sources.files import read_volume_csv
+from barrelcast.sources.files import read_volume_csv, stream_volume_csv
 
 
 def test_kafka_options_read_from_earliest_and_tolerate_lost_offsets():
@@ -82,3 +83,23 @@ def test_files_are_loaded_once_and_set_aside_whole(spark, tmp_path):
     assert [tuple(r)[1:] for r in loaded] == GOOD and [r.file_day.day for r in loaded] == [1, 1, 2]
     aside = landed.quarantined_volume_files(spark, table).collect()
     assert [(r.file.rpartition("/")[2], r.lacking, r.n_rows) for r in aside] == [("2025-03-03.csv", "province", 2)]
+
+
+def test_many_small_files_take_few_listing_tasks(spark, tmp_path):
+    write_files(tmp_path / "in", FILES)
+    before = spark.conf.get(LISTING_SETTING)
+    spark.conf.set(LISTING_SETTING, 10_000)
+    stream_volume_csv(spark, str(tmp_path / "in"))
+    listing = int(spark.conf.get(LISTING_SETTING))
+    spark.conf.set(LISTING_SETTING, before)
+    assert listing <= 64
+
+
+def test_columns_beyond_the_widest_are_skipped_whole(spark, tmp_path):
+    # A made-up file for the test: 70 columns, with quotes, commas and line breaks in those that aren't read.
+    names = [*(f"x{k}" for k in range(60)), "city", "volume", "timestamp", "province", *(f"y{k}" for k in range(6))]
+    odd = '"a ""b"", c\nd"'
+    lines = [",".join([*[odd] * 60, f"c{k}", "1", "t", odd, *[odd] * 6]) for k in range(3)]
+    (tmp_path / "wide.csv").write_text("\n".join([",".join(names), *lines, ""]))
+    rows = read_volume_csv(spark, str(tmp_path)).orderBy("city").collect()
+    assert [tuple(r)[:4] for r in rows] == [("t", "1", 'a "b", c\nd', f"c{k}") for k in range(3)]
