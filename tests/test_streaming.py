@@ -161,3 +161,15 @@ def test_archive_keeps_messages_once_and_replays_a_day(spark, tmp_path):
     assert run(("1", 0, 3, "2025-03-01T12:00:00", b"late"), ("x/y", 0, 1, "2025-03-01T12:00:00", b"other")) == 5
     assert [(r.offset, bytes(r.value)) for r in streams.replay(spark, archive, "1", "2025-03-01").collect()] == [(1, b""), (2, b"\xff{"), (3, b"late")]
     assert streams.replay(spark, archive, "x/y", "2025-03-01").count() == 1
+
+
+def test_rows_of_many_small_files_share_stored_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for k in range(64):  # made-up volume files for the test
+        (tmp_path / "in" / f"{k}.csv").write_text(f"timestamp,Volume,Province,City\n2025-03-01,{k},Jawa Timur,Tuban\n")
+    ingest.ingest_volume(
+        stream_volume_csv(spark, str(tmp_path / "in")), str(tmp_path / "store"), str(tmp_path / "checkpoint"), ONCE
+    ).awaitTermination()
+    stored = read_day_partitioned_json(spark, str(tmp_path / "store"), ingest.VOLUME_STORE_SCHEMA)
+    assert sorted(int(r.volume) for r in stored.collect()) == list(range(64))
+    assert len(stored.inputFiles()) <= 2
