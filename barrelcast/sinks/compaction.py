@@ -39,15 +39,22 @@ def _read_files(spark: SparkSession, files: list[str], base: str, schema: str) -
     return reader.json(files).select(nothing.columns)
 
 
-def _stream_files(spark: SparkSession, store: str, schema: str) -> list[str]:
-    return read_day_partitioned_json(spark, store, schema).inputFiles()
+def _unmerged(spark: SparkSession, store: str, schema: str, replaced: set[str]) -> tuple[DataFrame, list[str]]:
+    """Rows and names of the stream's files that no merged file replaces."""
+    stored = read_day_partitioned_json(spark, store, schema)
+    fresh = [file for file in stored.inputFiles() if file not in replaced]
+    return (_read_files(spark, fresh, store, schema) if replaced else stored), fresh
 
 
 def read_compacted(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """All rows of a store, compacted or not. Filters on year, month and day prune partitions."""
+    """All rows of a store, compacted or not. Filters on year, month and day prune partitions.
+
+    Before the first compaction, the stream's log alone says what to read: no file is looked up by its name.
+    """
     merged, replaced = _listed(spark, store)
-    fresh = [file for file in _stream_files(spark, store, schema) if file not in replaced]
-    return _read_files(spark, fresh, store, schema).unionByName(_read_files(spark, merged, _beside(store, "data"), schema))
+    if not replaced:
+        return read_day_partitioned_json(spark, store, schema)
+    return _unmerged(spark, store, schema, replaced)[0].unionByName(_read_files(spark, merged, _beside(store, "data"), schema))
 
 
 def _files_per_day(spark: SparkSession, files: list[str], column: str) -> DataFrame:
@@ -72,13 +79,13 @@ def compact_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
     Returns ``year``, ``month``, ``day``, ``n_rows``, ``files_before`` and ``files_after`` for every day of the store.
     """
     merged, replaced = _listed(spark, store)
-    fresh = [file for file in _stream_files(spark, store, schema) if file not in replaced]
+    unmerged, fresh = _unmerged(spark, store, schema, replaced)
     touched = {_day(file) for file in fresh}
     rewritten = [file for file in merged if _day(file) in touched]
     after = [file for file in merged if _day(file) not in touched]
     if fresh:
         data = _beside(store, "data")
-        rows = _read_files(spark, fresh, store, schema).unionByName(_read_files(spark, rewritten, data, schema))
+        rows = unmerged.unionByName(_read_files(spark, rewritten, data, schema))
         run = f"{data}/run={uuid.uuid4().hex}"
         write_whole_days(rows, run)
         after += read_day_partitioned_json(spark, run, schema).inputFiles()

@@ -173,3 +173,10 @@ def test_rows_of_many_small_files_share_stored_files(spark, tmp_path):
     stored = read_day_partitioned_json(spark, str(tmp_path / "store"), ingest.VOLUME_STORE_SCHEMA)
     assert sorted(int(r.volume) for r in stored.collect()) == list(range(64))
     assert len(stored.inputFiles()) <= 2
+
+
+def test_store_is_read_by_its_log_until_compacted(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="price-")
+    run_price_ingest(spark, sf0001, base)
+    plan = streams.read_price_month(spark, f"{base}/store", 2025, 2)._jdf.queryExecution().toString()
+    assert "MetadataLogFileIndex" in plan and "InMemoryFileIndex" not in plan
