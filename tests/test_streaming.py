@@ -172,7 +172,7 @@ def test_rows_of_many_small_files_share_stored_files(spark, tmp_path):
     ).awaitTermination()
     stored = read_day_partitioned_json(spark, str(tmp_path / "store"), ingest.VOLUME_STORE_SCHEMA)
     assert sorted(int(r.volume) for r in stored.collect()) == list(range(64))
-    assert len(stored.inputFiles()) <= 2
+    assert len(stored.inputFiles()) == 1
 
 
 def test_store_is_read_by_its_log_until_compacted(spark, sf0001):
