@@ -180,3 +180,11 @@ def test_store_is_read_by_its_log_until_compacted(spark, sf0001):
     run_price_ingest(spark, sf0001, base)
     plan = streams.read_price_month(spark, f"{base}/store", 2025, 2)._jdf.queryExecution().toString()
     assert "MetadataLogFileIndex" in plan and "InMemoryFileIndex" not in plan
+
+
+def test_store_has_no_checksum_file_for_each_small_file(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="price-")
+    run_price_ingest(spark, sf0001, base)
+    assert glob.glob(f"{base}/store/year=*/month=*/day=*/*.json")
+    assert not glob.glob(f"{base}/store/year=*/month=*/day=*/.*.crc")
+    assert spark.conf.get("fs.file.impl", None) is None
